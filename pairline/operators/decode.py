@@ -38,14 +38,26 @@ def decode_records(records: DataFrame, schema: T.StructType, keep: tuple[str, ..
     )
 
 
+def decode_distinct(records: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct records decoded with ``schema``.
+
+    Copies of a record are identical, so decoding comes first, on the map
+    side, and only the decoded fields are shuffled to remove the copies; a
+    payload's unused fields (notes of several kilobytes) never cross the
+    network.
+    """
+    keep = tuple(dict.fromkeys(("topic",) + tuple(keep)))
+    return distinct_records(decode_records(records, schema, keep))
+
+
 def decode_orders(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct order records decoded with the fixed order schema."""
-    return decode_records(distinct_records(records), ORDER_SCHEMA, keep)
+    return decode_distinct(records, ORDER_SCHEMA, keep)
 
 
 def decode_payments(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct payment records decoded with the fixed payment schema."""
-    return decode_records(distinct_records(records), PAYMENT_SCHEMA, keep)
+    return decode_distinct(records, PAYMENT_SCHEMA, keep)
 
 
 def quarantine_reason(decoded: DataFrame) -> F.Column:
@@ -63,11 +75,22 @@ def quarantine_reason(decoded: DataFrame) -> F.Column:
 
 
 def with_quarantine_reason(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Distinct records decoded with ``schema``, with ``reason`` and the value as text."""
-    with_text = distinct_records(records).withColumn("value_text", payload_text("value"))
-    decoded = decode_records(with_text, schema, keep=("topic", "value_text"))
+    """Records decoded with ``schema``, with ``reason`` (copies not removed)."""
+    decoded = decode_records(records, schema, keep=("topic",))
     return decoded.withColumn("reason", quarantine_reason(decoded))
 
 
+def quarantine(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Distinct records that cannot be used, with the reason and the value as text.
+
+    The reason is decided on the map side and only quarantined records are
+    shuffled to remove copies.
+    """
+    decoded = decode_records(records.withColumn("value_text", payload_text("value")), schema,
+                             keep=("topic", "value_text"))
+    flagged = decoded.withColumn("reason", quarantine_reason(decoded)).where(F.col("reason").isNotNull())
+    return distinct_records(flagged).select("topic", "partition", "offset", "arrived_at", "reason", "value_text")
+
+
 def schema_for_topic_kind(kind: str) -> T.StructType:
     return ORDER_SCHEMA if kind == "order" else PAYMENT_SCHEMA
