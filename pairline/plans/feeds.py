@@ -20,11 +20,11 @@ MATCH_ARCHIVE = "match_archive"
 
 
 def order_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, TopicSource.table(table_path(folder, ORDER_FEED)))
+    return read_records(spark, TopicSource.landed(folder, ORDER_FEED))
 
 
 def payment_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, TopicSource.table(table_path(folder, PAYMENT_FEED)))
+    return read_records(spark, TopicSource.landed(folder, PAYMENT_FEED))
 
 
 def archive_documents(spark: SparkSession, folder: str) -> DataFrame:

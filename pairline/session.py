@@ -47,6 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
+    """Use ``spark.checkpoint.dir`` when the session names one; otherwise set ``default`` (for tests)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        spark.conf.set("spark.checkpoint.dir", default)
+        spark.sparkContext.setCheckpointDir(default)
+        root = default
+    return root
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/pairline/{name}/{uuid.uuid4().hex}"

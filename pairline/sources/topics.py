@@ -44,6 +44,7 @@ class TopicSource:
     options: dict[str, str] = field(default_factory=dict)
     secret_options: dict[str, str] = field(default_factory=dict, repr=False)
     max_per_trigger: int | None = None
+    name_glob: str | None = None
 
     @staticmethod
     def kafka(bootstrap: str, topic: str, username: str | None = None, password: str | None = None,
@@ -62,9 +63,18 @@ class TopicSource:
 
     @staticmethod
     def table(path: str, format: str = "parquet", max_per_trigger: int | None = None) -> "TopicSource":
-        """A landed topic table with the broker columns."""
+        """A landed topic table (a folder of files) with the broker columns."""
         return TopicSource(format, path, {}, {}, max_per_trigger)
 
+    @staticmethod
+    def landed(folder: str, name: str, format: str = "parquet", max_per_trigger: int | None = None) -> "TopicSource":
+        """The landed table ``name`` stored as files named ``name.<format>`` in ``folder``, beside other tables."""
+        return TopicSource(format, folder.rstrip("/"), {}, {}, max_per_trigger, f"{name}.{format}")
+
+    @property
+    def batch_path(self) -> str | None:
+        return self.path if self.name_glob is None else f"{self.path}/{self.name_glob}"
+
     def reader_options(self, streaming: bool) -> dict[str, str]:
         opts = dict(self.options)
         opts.update(self.secret_options)
@@ -81,7 +91,7 @@ def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
     reader = spark.read.format(source.format).options(**source.reader_options(False))
     if source.format == "kafka":
         return reader.load()
-    return reader.schema(RECORD_SCHEMA).load(source.path)
+    return reader.schema(RECORD_SCHEMA).load(source.batch_path)
 
 
 def read_records_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -89,6 +99,8 @@ def read_records_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     reader = spark.readStream.format(source.format).options(**source.reader_options(True))
     if source.format == "kafka":
         return reader.load()
+    if source.name_glob is not None:
+        reader = reader.option("pathGlobFilter", source.name_glob)
     return reader.schema(RECORD_SCHEMA).load(source.path)
 
 
