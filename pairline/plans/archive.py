@@ -38,6 +38,15 @@ def _copy_groups(docs: DataFrame) -> DataFrame:
     return docs.groupBy(*MATCH_COLUMNS).agg(F.count(F.lit(1)).alias("copies"), F.min("_id").alias("keep_id"))
 
 
+# Reference SQL for archive_duplicates over the match collection (DuckDB dialect).
+ARCHIVE_DUPLICATES_SQL = """
+SELECT min(_id) AS keep_id, order_id, payment_id, count(*) AS copies, list_sort(list(_id))[2:] AS dropped_ids
+FROM match_archive
+GROUP BY order_id, order_date, created_at, customer_id, order_amount, payment_id, payment_date, payment_amount
+HAVING count(*) >= 2
+"""
+
+
 def archive_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical match documents stored under different ids."""
     docs = archive_documents(spark, folder)
@@ -54,6 +63,15 @@ def compact(docs: DataFrame) -> DataFrame:
     return docs.groupBy(*MATCH_COLUMNS).agg(first).select(F.col("keep._id").alias("_id"), *MATCH_COLUMNS)
 
 
+# Reference SQL for archive_compaction over the match collection (DuckDB dialect).
+ARCHIVE_COMPACTION_SQL = """
+SELECT min(_id) AS _id, order_id, order_date, created_at, customer_id, order_amount, payment_id, payment_date,
+       payment_amount
+FROM match_archive
+GROUP BY order_id, order_date, created_at, customer_id, order_amount, payment_id, payment_date, payment_amount
+"""
+
+
 def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The match collection without the copies that retried writes left."""
     return compact(archive_documents(spark, folder))

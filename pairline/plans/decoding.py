@@ -133,6 +133,20 @@ def unknown_order_payments(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("known", F.lit(False)).alias("canonical_known"))
 
 
+# Reference SQL for landing_completeness over the landed tables (DuckDB dialect).
+LANDING_COMPLETENESS_SQL = """
+WITH recs AS (
+  SELECT topic, "partition", "offset", count(*) AS n, min("timestamp") AS ts
+  FROM (SELECT topic, "partition", "offset", "timestamp" FROM order_feed
+        UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM payment_feed)
+  GROUP BY topic, "partition", "offset")
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing, sum(n) - count(*) AS copies,
+       min(ts) AS first_at, max(ts) AS last_at
+FROM recs GROUP BY topic, "partition"
+"""
+
+
 def landing_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offset range, distinct records, gaps in the range and surplus copies."""
     both = order_records(spark, folder).select(*IDENTITY, "timestamp").unionByName(
@@ -148,6 +162,20 @@ def landing_completeness(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("rows") - F.col("records")).cast("bigint").alias("copies"), "first_at", "last_at")
 
 
+# Reference SQL for producer_resends over the landed tables (DuckDB dialect).
+PRODUCER_RESENDS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") *
+  FROM (SELECT * FROM order_feed UNION ALL SELECT * FROM payment_feed)),
+r AS (
+  SELECT topic, "partition", value IS NOT NULL AND octet_length(value) > 0 AS eligible,
+         row_number() OVER (PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM d)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE eligible AND rn > 1) AS resends
+FROM r GROUP BY topic, "partition"
+"""
+
+
 def producer_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: distinct records, and how many repeat an earlier record's key and value bytes."""
     both = distinct_records(order_records(spark, folder).unionByName(payment_records(spark, folder)))
