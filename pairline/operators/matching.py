@@ -151,32 +151,35 @@ def resolve(events: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, dedupe: bo
         "next_payment", F.last(F.when(~is_order, _payment_struct()), ignorenulls=True).over(rev)
     )
 
-    short = ev.where(~F.col("_tail")).withColumn("anchor", F.col("_first"))
-    tail = ev.where(F.col("_tail"))
-    resolved = short.unionByName(_resolve_tail(tail, key, ttl))
-    return _outcomes(resolved, ttl)
+    return _outcomes(_with_anchor(ev, key, ttl), ttl)
 
 
-def _resolve_tail(tail: DataFrame, key: str, ttl: int) -> DataFrame:
-    """Rows of long clusters after their first order's deadline: fold the cluster's chain of pending orders.
+def _with_anchor(ev: DataFrame, key: str, ttl: int | None) -> DataFrame:
+    """Attach to each row the pending order it meets (``anchor``).
 
-    Each step of the chain is the first order later than the previous pending
-    order's deadline. Clusters are cut at every payment and at every gap above
-    the ttl, so a fold sees one run of orders of one key, and only the part of
-    it after the first deadline.
+    Rows outside the tail of a long cluster meet their cluster's first order.
+    In a tail, the chain of pending orders is folded per cluster: each step is
+    the first order later than the previous pending order's deadline. The
+    folds form a small table (one row per long cluster) that is joined back;
+    adaptive execution broadcasts it only when its measured size is under the
+    broadcast threshold and falls back to a shuffle join otherwise.
     """
+    if ttl is None:
+        return ev.withColumn("anchor", F.col("_first"))
+
     def step(acc: Column, x: Column) -> Column:
         opens = x["_t"] > acc["last"] + F.lit(ttl)
         return F.when(opens, F.struct(F.concat(acc["chain"], F.array(x)).alias("chain"), x["_t"].alias("last"))
                       ).otherwise(acc)
 
     chain = (
-        tail.where(F.col("_k") == 0)
+        ev.where(F.col("_tail") & (F.col("_k") == 0))
         .groupBy(key, "_first")
         .agg(F.array_sort(F.collect_list(_anchor_struct())).alias("_orders"))
         .select(
             key,
             "_first",
+            F.lit(True).alias("_long"),
             F.aggregate(
                 "_orders",
                 F.struct(F.slice("_orders", 1, 0).alias("chain"), F.col("_first._t").alias("last")),
@@ -185,10 +188,11 @@ def _resolve_tail(tail: DataFrame, key: str, ttl: int) -> DataFrame:
             ).alias("_chain"),
         )
     )
-    joined = tail.join(chain, on=[key, "_first"], how="left")
+    joined = ev.join(chain, on=[key, "_first"], how="left")
     live = F.filter("_chain", lambda a: a["_t"] <= F.col("_t"))
-    anchor = F.coalesce(F.try_element_at(live, F.lit(-1)), F.col("_first"))
-    return joined.withColumn("anchor", anchor).drop("_chain")
+    anchor = F.when(F.col("_tail") & F.col("_long").isNotNull(),
+                    F.coalesce(F.try_element_at(live, F.lit(-1)), F.col("_first"))).otherwise(F.col("_first"))
+    return joined.withColumn("anchor", anchor).drop("_chain", "_long")
 
 
 def _outcomes(rows: DataFrame, ttl: int | None) -> DataFrame:

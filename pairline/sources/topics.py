@@ -90,8 +90,8 @@ def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
     """A topic as a batch DataFrame of broker records."""
     reader = spark.read.format(source.format).options(**source.reader_options(False))
     if source.format == "kafka":
-        return reader.load()
-    return reader.schema(RECORD_SCHEMA).load(source.batch_path)
+        return spread(reader.load())
+    return spread(reader.schema(RECORD_SCHEMA).load(source.batch_path))
 
 
 def read_records_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -104,6 +104,20 @@ def read_records_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     return reader.schema(RECORD_SCHEMA).load(source.path)
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a scan over at least as many tasks as the session has cores.
+
+    A landed table stored as one large row group is read by a single task,
+    which would then decode every payload alone. Only then are its rows dealt
+    round-robin to the cores; a scan of many files already has enough tasks
+    and is returned unchanged, with no shuffle added.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: re-landed copies, which share topic, partition and offset, count once."""
     return records.dropDuplicates(IDENTITY)
