@@ -32,28 +32,34 @@ def audit(resolved: DataFrame, invalid: DataFrame, spec: MatchSpec = ORDERS_AND_
     """One row per event with its outcome, one per NULL-key event (``invalid``), and one per expiry.
 
     An accepted order that no payment matched and whose deadline lies before
-    ``as_of`` adds a row with outcome ``expired`` at the deadline.
+    ``as_of`` adds a row with outcome ``expired`` at the deadline. The expiry
+    row is generated beside its order's row (``inline`` over a one- or
+    two-element array), so the matcher runs once.
     """
     matched = F.col("outcome") == "matched"
-    events = resolved.select(
-        "topic", "partition", "offset", "kind", "order_id", F.col("t").alias("at"), "outcome",
-        F.when(matched, F.col("anchor.partition")).alias("order_partition"),
-        F.when(matched, F.col("anchor.offset")).alias("order_offset"),
-    )
+    none_int, none_long = F.lit(None).cast("int"), F.lit(None).cast("bigint")
+
+    def row(at: Column, outcome: Column, order_partition: Column, order_offset: Column) -> Column:
+        return F.struct(F.col("topic").alias("topic"), F.col("partition").alias("partition"),
+                        F.col("offset").alias("offset"), F.col("kind").alias("kind"),
+                        F.col("order_id").alias("order_id"), at.alias("at"), outcome.alias("outcome"),
+                        order_partition.alias("order_partition"), order_offset.alias("order_offset"))
+
+    event = row(F.col("t"), F.col("outcome"), F.when(matched, F.col("anchor.partition")),
+                F.when(matched, F.col("anchor.offset")))
+    rows = [event]
+    source = resolved
+    if as_of is not None and spec.ttl_micros is not None:
+        # The flag is a column of its own: as_of may be a subquery, which cannot sit inside filter().
+        expires = (F.col("outcome") == "accepted") & (ending(resolved, spec, as_of) == "expired")
+        source = resolved.withColumn("_expires", expires)
+        rows.append(F.when(F.col("_expires"), row(deadline(spec, F.col("_t")), F.lit("expired"), none_int, none_long)))
+    events = source.select(F.inline(F.filter(F.array(*rows), lambda r: r.isNotNull())))
     bad = invalid.select(
         "topic", "partition", "offset", "kind", "order_id", F.col("arrived_at").alias("at"),
-        F.lit("invalid").alias("outcome"),
-        F.lit(None).cast("int").alias("order_partition"), F.lit(None).cast("bigint").alias("order_offset"),
+        F.lit("invalid").alias("outcome"), none_int.alias("order_partition"), none_long.alias("order_offset"),
     )
-    out = events.unionByName(bad)
-    if as_of is not None and spec.ttl_micros is not None:
-        expired = resolved.where((F.col("outcome") == "accepted") & (ending(resolved, spec, as_of) == "expired")).select(
-            "topic", "partition", "offset", "kind", "order_id", deadline(spec, F.col("_t")).alias("at"),
-            F.lit("expired").alias("outcome"),
-            F.lit(None).cast("int").alias("order_partition"), F.lit(None).cast("bigint").alias("order_offset"),
-        )
-        out = out.unionByName(expired)
-    return out
+    return events.unionByName(bad)
 
 
 def match_documents(resolved: DataFrame, extra: tuple[Column, ...] = ()) -> DataFrame:
@@ -82,36 +88,35 @@ def cycles(resolved: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, as_of: Co
     Columns: order_id, cycle (1, 2, ... per key in handling order), opened_at,
     ending, closed_at, payment_id, ignored (orders ignored while it was open),
     plus partition, offset, customer_id, amount of the accepted order and
-    payment_amount of the matching payment.
+    payment_amount and paid_at of the matching payment.
+
+    Every order row names the pending order it met (``anchor``), so one
+    grouped pass by (key, anchor) yields each cycle with its ignored orders.
     """
-    orders = resolved.where(F.col("kind") == spec.opening)
-    ignored = (
-        orders.where(F.col("outcome") != "accepted")
-        .groupBy("order_id", F.col("anchor.partition").alias("partition"), F.col("anchor.offset").alias("offset"))
-        .agg(F.count(F.lit(1)).alias("ignored"))
-    )
     as_of_col = as_of if as_of is not None else F.lit(None).cast("timestamp")
     end = ending(resolved, spec, as_of_col)
     due = deadline(spec, F.col("_t"))
-    accepted = orders.where(F.col("outcome") == "accepted").select(
-        "order_id", "partition", "offset", "_t", "arrived_at", "customer_id", "amount",
-        F.col("t").alias("opened_at"),
-        end.alias("ending"),
+    accepted = F.col("outcome") == "accepted"
+    own = F.struct(
+        F.col("_t").alias("_t"), F.col("arrived_at").alias("arrived_at"), F.col("customer_id").alias("customer_id"),
+        F.col("amount").alias("amount"), F.col("t").alias("opened_at"), end.alias("ending"),
         F.when(end == "matched", F.col("next_payment.t")).when(end == "expired", due).alias("closed_at"),
         F.when(end == "matched", F.col("next_payment.payment_id")).alias("payment_id"),
         F.when(end == "matched", F.col("next_payment.amount")).alias("payment_amount"),
         F.when(end == "matched", F.col("next_payment.arrived_at")).alias("paid_at"),
     )
-    w = Window.partitionBy("order_id").orderBy("_t", "arrived_at", "partition", "offset")
-    return (
-        accepted.join(ignored, on=["order_id", "partition", "offset"], how="left")
-        .select(
-            "order_id",
-            F.row_number().over(w).cast("int").alias("cycle"),
-            "opened_at", "ending", "closed_at", "payment_id",
-            F.coalesce("ignored", F.lit(0)).cast("bigint").alias("ignored"),
-            "partition", "offset", "customer_id", "amount", "payment_amount", "paid_at", "_t",
-        )
+    grouped = (
+        resolved.where(F.col("kind") == spec.opening)
+        .groupBy("order_id", F.col("anchor.partition").alias("partition"), F.col("anchor.offset").alias("offset"))
+        .agg(F.max(F.when(accepted, own)).alias("c"), F.count(F.when(~accepted, 1)).alias("ignored"))
+    )
+    w = Window.partitionBy("order_id").orderBy("c._t", "c.arrived_at", "partition", "offset")
+    return grouped.select(
+        "order_id",
+        F.row_number().over(w).cast("int").alias("cycle"),
+        "c.opened_at", "c.ending", "c.closed_at", "c.payment_id",
+        F.col("ignored").cast("bigint").alias("ignored"),
+        "partition", "offset", "c.customer_id", "c.amount", "c.payment_amount", "c.paid_at", "c._t",
     )
 
 
