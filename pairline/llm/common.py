@@ -42,3 +42,24 @@ def crc_fold(column: str, folds: int) -> Column:
 def text_of(column: str) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def bounded_sample(rows: DataFrame, key: str, by: str, most: int) -> DataFrame:
+    """About `most` rows for each value of `by` (all, where there are fewer), chosen by their keys' hashes.
+
+    The choice depends on the rows alone, so it is the same in each run. Null values of `by` are left out.
+    """
+    counts = rows.where(F.col(by).isNotNull()).groupBy(by).count().collect()
+    if not counts:
+        return rows.limit(0)
+    share = F.coalesce(*(F.when(F.col(by) == value, F.lit(most / n)) for value, n in counts))
+    return rows.where(F.xxhash64(key) / F.lit(2.0**64) + 0.5 <= share)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, text: str, key: str, label: str, most: int) -> DataFrame:
+    """The texts of about `most` labelled rows of each class: columns key, label, text. Null texts count as empty.
+
+    Only the chosen labels, whose number is bounded, are sent to the documents; no text is shuffled.
+    """
+    chosen = bounded_sample(labels.select(F.col(key).alias("key"), F.col(label).alias("label")), "key", "label", most)
+    return docs.select(F.col(key).alias("key"), text_of(text).alias("text")).join(F.broadcast(chosen), "key")

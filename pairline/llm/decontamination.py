@@ -10,9 +10,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +56,11 @@ class Phrases:
         for at, text in enumerate(texts):
             words = words_of(text)
             counts.append(len(words))
-            known = np.fromiter(map(self.codes.get, words, (0 for _ in words)), np.int64, len(words)) if self.codes else np.zeros(0, np.int64)
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], known > 0, [0]])))
-            for low, high in edges.reshape(-1, 2):
-                if high - low >= self.shortest:
-                    parts += [known[low:high], np.zeros(1, np.int64)]
-                    places.append((at, low, high - low + 1))
+            known = np.fromiter(map(self.codes.get, words, repeat(0)), np.int64, len(words))
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], known > 0, [0]]))).reshape(-1, 2)
+            for low, high in edges[edges[:, 1] - edges[:, 0] >= max(1, self.shortest)]:
+                parts += [known[low:high], np.zeros(1, np.int64)]
+                places.append((at, low, high - low + 1))
         marks, items = defaultdict(list), defaultdict(set)
         if parts:
             index = FMIndex(np.concatenate(parts), len(self.codes))
@@ -115,31 +116,42 @@ def shards(texts: list[str]) -> Iterator[list[str]]:
     yield shard
 
 
+def shared_phrases(benchmark: DataFrame, item: str, item_text: str) -> Broadcast:
+    size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
+    if size > MOST_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes of text; search at most {MOST_BENCHMARK_BYTES} at a time")
+    return benchmark.sparkSession.sparkContext.broadcast(Phrases((row[0], row[1]) for row in benchmark.select(item, item_text).collect()))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Add a column `leaks` with each text's number of words, spans of leaked words, items, and the text without them.
+    """Add a column `leaks` with each text's number of words, the spans of words found in the benchmark, and the items.
 
     The benchmark goes to every executor, so it may hold MOST_BENCHMARK_BYTES at most; search a larger one in parts.
-    A null or empty text has no words and no leaks, and stays as it is. An empty benchmark leaves all texts alone.
+    A null or empty text has no words and no leaks. An empty benchmark is found nowhere.
     """
-    size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search at most {MOST_BENCHMARK_BYTES} at a time")
-    phrases = docs.sparkSession.sparkContext.broadcast(Phrases((row[0], row[1]) for row in benchmark.select(item, item_text).collect()))
+    phrases = shared_phrases(benchmark, item, item_text)
 
     def answer(texts: pa.Array) -> pa.Array:
-        rows = []
-        for shard in shards(texts.to_pylist()):
-            for words, (n, spans, items) in zip(shard, phrases.value.search([x or "" for x in shard])):
-                rows.append({"n_words": n, "spans": [{"low": a, "high": b} for a, b in spans], "items": sorted(items), "clean": words if words is None else cut(words, spans)})
-        return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))), ("items", pa.list_(pa.string())), ("clean", pa.string())]))
+        found = [
+            {"n_words": n, "spans": [{"low": low, "high": high} for low, high in spans], "items": sorted(items)}
+            for shard in shards(texts.to_pylist())
+            for n, spans, items in phrases.value.search(shard)
+        ]
+        return pa.array(found, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))), ("items", pa.list_(pa.string()))]))
+
+    kind = "struct<n_words: long, spans: array<struct<low: long, high: long>>, items: array<string>>"
+    return docs.withColumn("leaks", in_batches(answer, kind, text_of(text)))
 
-    kind = "struct<n_words: long, spans: array<struct<low: long, high: long>>, items: array<string>, clean: string>"
-    return docs.withColumn("leaks", in_batches(answer, kind, F.col(text)))
 
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The same rows and columns, without the benchmark's passages in their texts. A null text stays null."""
+    phrases = shared_phrases(benchmark, item, item_text)
+
+    def answer(texts: pa.Array) -> pa.Array:
+        clean = [cut(x, spans) for shard in shards(texts.to_pylist()) for x, (_, spans, _) in zip(shard, phrases.value.search(shard))]
+        return pa.array(clean, pa.string())
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The same rows and columns, without the benchmark's passages in their texts."""
-    return find_leaks(docs, benchmark, text).withColumn(text, F.col("leaks.clean")).select(*docs.columns)
+    return docs.withColumn(text, F.when(F.col(text).isNotNull(), in_batches(answer, "string", text_of(text))))
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
