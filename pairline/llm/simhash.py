@@ -3,10 +3,10 @@
 Two fingerprints within a radius meet in the middle: some value lies within half the radius of both. So each emits the
 values around it (its ball), and those that share a value are candidates.
 
-Balls around all 64 bits have thousands of values. The first pass therefore uses balls in each 32-bit half: of two
-fingerprints within the radius, one half differs in at most half of it. Where only a few fingerprints share a value,
-their pairs are compared in full. Where many do, as in a large group of near copies, all of them emit their balls over
-the 64 bits: there, sharing a value proves a link, and linking each to the smallest replaces the pairs.
+A ball around all 64 bits has thousands of values, so a first pass finds the fingerprints that can have a partner at
+all, with small balls in each 32-bit half: of two fingerprints within the radius, one half differs in at most half of
+it. The others emit nothing more. For the rest, sharing a value proves a link, and linking each fingerprint to the next
+one at the same value replaces the pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pairline.llm.common import in_batches, table, text_of
 from pairline.llm.components import connected
 
 SEED = 42
-FEW = 24
+FEW = 32
 LINK = "a long, b long"
 
 
@@ -84,24 +84,24 @@ def runs(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[np.n
 def links(prints: DataFrame, most: int = 4) -> DataFrame:
     """Links between distinct fingerprints (one column) that join all pairs within `most` differing bits into groups.
 
-    Each link is of two fingerprints within that distance. Not every such pair is listed: large groups come as stars.
+    Each link is of two fingerprints within that distance. Not every such pair is listed, but the groups are whole.
+    Where more than FEW fingerprints share a value of a half, all count as having a partner, without comparing them.
     """
     if most > 5:
         raise ValueError("balls of over 2 bits around 64 have too many values")
     prints = prints.select(F.col(prints.columns[0]).alias("print")).distinct()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values, run, new in runs(batches, FEW):
-            found = [np.zeros((0, 2), np.int64)]
+            found = [values[:0]]
             for step in range(1, FEW):
                 a, b = values[:-step], values[step:]
                 same = (run[:-step] == run[step:]) & new[step:]
                 same[same] = np.bitwise_count((a[same] ^ b[same]).view(np.uint64)) <= most
-                found.append(np.stack([a[same], b[same]], 1))
+                found += [a[same], b[same]]
             crowded = np.flatnonzero((run[:-FEW] == run[FEW:]) & new[FEW:])
-            members = np.unique((crowded[:, None] + np.arange(FEW + 1)[None, :]).ravel()) if len(crowded) else crowded
-            found.append(np.stack([values[members]] * 2, 1))
-            yield pa.record_batch(list(np.unique(np.concatenate(found), axis=0).T.copy()), names=["a", "b"])
+            found.append(values[np.unique((crowded[:, None] + np.arange(FEW + 1)[None, :]).ravel())])
+            yield pa.record_batch([np.unique(np.concatenate(found))], names=["print"])
 
     def star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values, run, new in runs(batches, 1):
@@ -109,9 +109,8 @@ def links(prints: DataFrame, most: int = 4) -> DataFrame:
             yield pa.record_batch(list(np.unique(np.stack([values[:-1][same], values[1:][same]], 1), axis=0).T.copy()), names=["a", "b"])
 
     half = ball(32, most // 4)
-    near = around(prints, [half, half]).mapInArrow(compare, LINK).distinct().checkpoint()
-    crowded = near.where("a = b").select("a")
-    return near.where("a != b").union(around(crowded, [ball(64, (most + 1) // 2)]).mapInArrow(star, LINK).distinct())
+    paired = around(prints, [half, half]).mapInArrow(with_partner, "print long").distinct().checkpoint()
+    return around(paired, [ball(64, (most + 1) // 2)]).mapInArrow(star, LINK).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, most: int = 4) -> DataFrame:
