@@ -38,8 +38,15 @@ class Encoder:
         return map(b"".join, self.answers.of(texts))
 
     def chunks(self, chunks: list[str]) -> list[bytes]:
-        short = self.vocabulary.all_ids([x if len(x) <= self.part else "" for x in chunks])
-        return [array("i", ids if len(x) <= self.part else self.long(x)).tobytes() for x, ids in zip(chunks, short)]
+        found: dict[str, list[int]] = {}
+        for chunk in chunks:
+            if len(chunk) > self.part:
+                found[chunk] = self.long(chunk)
+            elif words := self.vocabulary.plain_words(chunk):
+                found[chunk] = [token.id for word in words for token in self.vocabulary.model.tokenize(word)]
+        others = [chunk for chunk in chunks if chunk not in found]
+        found.update(zip(others, self.vocabulary.all_ids(others)))
+        return [array("i", found[chunk]).tobytes() for chunk in chunks]
 
     def long(self, chunk: str) -> list[int]:
         found: list[int] = []
@@ -106,8 +113,8 @@ def decode(docs: DataFrame, path: str, ids: str = "ids", text: str = "decoded")
     vocabulary = share(docs.sparkSession, path)
 
     def answer(rows: pa.Array) -> pa.Array:
-        found = loaded(vocabulary.value).whole.decode_batch([x or [] for x in rows.to_pylist()], skip_special_tokens=False)
-        return pa.array(found, pa.string())
+        decoded = loaded(vocabulary.value).whole.decode
+        return pa.array((decoded(row.as_py() or [], skip_special_tokens=False) for row in rows), pa.string())
 
     return docs.withColumn(text, in_batches(answer, "string", F.col(ids)))
 

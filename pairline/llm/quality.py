@@ -64,7 +64,7 @@ class QualityModel:
                 continue
             likeness = rows @ self.vectors.T
             near = np.argpartition(-likeness, min(NEIGHBOURS, len(self.labels)) - 1, axis=1)[:, :NEIGHBOURS]
-            weight = np.maximum(1e-6, np.take_along_axis(likeness, near, 1)) ** 8
+            weight = np.maximum(0, np.take_along_axis(likeness, near, 1)) ** 8 + 1e-6
             yield from np.clip((weight * self.labels[near]).sum(1) / weight.sum(1), 0, 1).tolist()
 
 

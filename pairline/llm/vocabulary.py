@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 300_000
 KEPT_LENGTH = 48
 CHUNKS_AT_ONCE = 200_000
 
@@ -68,9 +68,12 @@ class Vocabulary:
         self.whole.no_padding()
         if self.ids("a b") != self.ids("a") + self.ids(" \n b"):
             raise ValueError("this vocabulary keeps white space, so its texts can't be taken chunk by chunk")
-        self.model_only = Tokenizer(self.whole.model)
+        self.model = self.whole.model
+        self.model_only = Tokenizer(self.model)
         self.special = {token.content: i for i, token in self.whole.get_added_tokens_decoder().items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.lowers = False
+        self.lowers = self.words("Ab.,") == [("ab", None), (".,", None)]
 
     def ids(self, text: str) -> list[int]:
         return self.whole.encode(text, add_special_tokens=False).ids
@@ -78,8 +81,20 @@ class Vocabulary:
     def all_ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def plain_words(self, chunk: str) -> list[str]:
+        """The words of a chunk of ASCII letters with or without a point or comma at its end; of others, none.
+
+        Most chunks are such, and need no normaliser where the vocabulary is known to treat them alike.
+        """
+        stem = chunk.rstrip(".,")
+        if not (self.lowers and stem.isascii() and stem.isalpha()):
+            return []
+        return [stem.lower(), chunk[len(stem) :]] if len(stem) < len(chunk) else [stem.lower()]
+
     def words(self, chunk: str) -> list[tuple[str, int | None]]:
         """The chunk's words after normalising, as the model reads them; special strings come with their id."""
+        if plain := self.plain_words(chunk):
+            return [(word, None) for word in plain]
         found: list[tuple[str, int | None]] = []
         for section in self.special_pattern.split(chunk) if self.special_pattern else [chunk]:
             if section in self.special:
