@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_AT_ONCE = 500
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder that holds a Parquet file or folder for each."""
@@ -20,18 +22,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def in_batches(answer: Callable[[pa.Array], pa.Array], kind: str, *inputs: Column) -> Column:
-    """A column that `answer` computes from whole Arrow batches of the inputs; only these columns go to Python."""
+def in_batches(answer: Callable[[pa.Array], pa.Array], kind: str, values: Column) -> Column:
+    """A column that `answer` computes from up to ROWS_AT_ONCE values at a time; only these values go to Python."""
 
-    def batches(columns: Iterator) -> Iterator[pa.Array]:
+    def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield answer(*column) if isinstance(column, tuple) else answer(column)
+            for at in range(0, len(column), ROWS_AT_ONCE):
+                yield answer(column.slice(at, ROWS_AT_ONCE))
 
-    batches.__annotations__ = {
-        "columns": Iterator[pa.Array] if len(inputs) == 1 else Iterator[tuple[(pa.Array,) * len(inputs)]],
-        "return": Iterator[pa.Array],
-    }
-    return F.arrow_udf(batches, kind)(*inputs)
+    batches.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(batches, kind)(values)
 
 
 def crc_fold(column: str, folds: int) -> Column:

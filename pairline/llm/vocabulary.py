@@ -13,9 +13,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 200_000
 KEPT_LENGTH = 48
-CHUNKS_AT_ONCE = 200_000
+CHUNKS_AT_ONCE = 100_000
 
 
 class Answers:
