@@ -28,8 +28,14 @@ def key_text(key: Column | str) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (possibly empty); false for NULL, empty,
-    malformed or truncated text and for arrays, scalars and JSON null."""
-    return F.json_object_keys(text).isNotNull()
+    malformed or truncated text and for arrays, scalars and JSON null.
+
+    The parser stops at the end of the first value. What follows it shows when the text is parsed as the only item of
+    an array and as a field of an object."""
+    strict = {"allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    field = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x string", strict)
+    return F.json_object_keys(text).isNotNull() & F.coalesce((F.size(items) == 1) & field["x"].isNotNull(), F.lit(False))
 
 
 def decode_payload(text: Column, schema: T.StructType) -> Column:
@@ -42,7 +48,7 @@ def decode_payload(text: Column, schema: T.StructType) -> Column:
     fields take any JSON value; numbers and booleans keep their JSON text.
     """
     with_flag = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = F.from_json(text, with_flag, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    parsed = F.from_json(text, with_flag, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"})
     ok = is_json_object(text)
     fields = [F.when(ok, parsed[f.name]).alias(f.name) for f in schema.fields]
     type_error = (ok & parsed[CORRUPT_FIELD].isNotNull()).alias("type_error")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairline.functions.clock import event_time, seconds_between
+from pairline.functions.clock import event_time, seconds_between, utc_day
 from pairline.functions.ids import canonical_id
 from pairline.operators.decode import (
     decode_distinct,
@@ -201,7 +201,7 @@ def daily_customers_approx(spark: SparkSession, folder: str, rsd: float = 0.01)
     for a distinct count, and no shuffle beyond the sketch merge is needed.
     """
     o = decode_records(order_records(spark, folder), ORDER_SCHEMA).where(F.col("customer_id").isNotNull())
-    return o.groupBy(F.to_date("arrived_at").alias("day")).agg(
+    return o.groupBy(utc_day("arrived_at").alias("day")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
 
 

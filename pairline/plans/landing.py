@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairline.functions.clock import utc_day
 from pairline.functions.encode import json_record, key_bytes
 from pairline.operators.decode import NO_KEY, UNREADABLE, decode_records, quarantine, quarantine_reason
 from pairline.plans.feeds import order_records, payment_records
@@ -31,7 +32,7 @@ def landed(records: DataFrame, schema) -> DataFrame:
     reason = quarantine_reason(decoded)
     usable = decoded.where(reason.isNull() | ~reason.isin(UNREADABLE, NO_KEY))
     return distinct_records(usable).select(
-        "partition", "offset", "arrived_at", F.to_date("arrived_at").alias("arrival_date"), *schema.fieldNames())
+        "partition", "offset", "arrived_at", utc_day("arrived_at").alias("arrival_date"), *schema.fieldNames())
 
 
 def _land(spark: SparkSession, records: DataFrame, schema, name: str, out: str | None) -> DataFrame:
@@ -88,7 +89,7 @@ def publish_clean_orders(spark: SparkSession, folder: str, sink: TopicSink | Non
 def paid_orders_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Recompute all matches over the history into a table partitioned by the payment's UTC arrival day."""
     root = out or scratch_path(spark, "paid_orders_backfill")
-    matches = History(spark, folder).matches(F.to_date("arrived_at").alias("match_date"))
+    matches = History(spark, folder).matches(utc_day("arrived_at").alias("match_date"))
     write_table(matches, root, partition_by=("match_date",))
     return spark.read.parquet(root).select(*MATCH_COLUMNS, "match_date")
 

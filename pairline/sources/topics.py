@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD_SCHEMA = T.StructType(
@@ -37,6 +38,8 @@ class TopicSource:
     Kafka they carry ``kafka.bootstrap.servers``, ``subscribe`` and the SASL
     settings. Secrets live in ``secret_options`` and are never printed.
     ``max_per_trigger`` caps the records a micro-batch takes from the topic.
+    ``closing`` is a folder for the record that ends a bounded input; see
+    :func:`close_topics`.
     """
 
     format: str = "parquet"
@@ -45,6 +48,7 @@ class TopicSource:
     secret_options: dict[str, str] = field(default_factory=dict, repr=False)
     max_per_trigger: int | None = None
     name_glob: str | None = None
+    closing: str | None = None
 
     @staticmethod
     def kafka(bootstrap: str, topic: str, username: str | None = None, password: str | None = None,
@@ -88,10 +92,13 @@ class TopicSource:
 
 def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
     """A topic as a batch DataFrame of broker records."""
-    reader = spark.read.format(source.format).options(**source.reader_options(False))
+    options = source.reader_options(False)
+    if options.get("startingOffsets") == "latest":
+        options["startingOffsets"] = "earliest"
+    reader = spark.read.format(source.format).options(**options)
     if source.format == "kafka":
-        return spread(reader.load())
-    return spread(reader.schema(RECORD_SCHEMA).load(source.batch_path))
+        return reader.load()
+    return reader.schema(RECORD_SCHEMA).load(source.batch_path)
 
 
 def read_records_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -101,21 +108,28 @@ def read_records_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         return reader.load()
     if source.name_glob is not None:
         reader = reader.option("pathGlobFilter", source.name_glob)
-    return reader.schema(RECORD_SCHEMA).load(source.path)
+    records = reader.schema(RECORD_SCHEMA).load(source.path)
+    if source.closing is None:
+        return records
+    spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(source.closing)
+    return records.union(spark.readStream.schema(RECORD_SCHEMA).parquet(source.closing))
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Spread a scan over at least as many tasks as the session has cores.
+def close_topics(spark: SparkSession, sources: tuple[TopicSource, ...], lateness: str) -> None:
+    """Tell streams over landed topics that the input has ended, by a last record without key or topic in each.
 
-    A landed table stored as one large row group is read by a single task,
-    which would then decode every payload alone. Only then are its rows dealt
-    round-robin to the cores; a scan of many files already has enough tasks
-    and is returned unchanged, with no shuffle added.
+    It is later than all others by the allowed lateness, so that the stream's time reaches the latest of them.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores)
+    latest = [read_records(spark, s).agg(F.max("timestamp").alias("timestamp")) for s in sources]
+    end = latest[0]
+    for other in latest[1:]:
+        end = end.union(other)
+    last = end.agg((F.max("timestamp") + F.expr(f"INTERVAL {lateness}") + F.expr("INTERVAL 1 millisecond")).alias("timestamp"))
+    for source in sources:
+        created = F.to_json(F.struct(F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("created_at")))
+        known = {"timestamp": F.col("timestamp"), "value": created.cast("binary")}
+        columns = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA]
+        last.where("timestamp is not null").select(*columns).write.mode("append").parquet(source.closing)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

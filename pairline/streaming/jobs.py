@@ -11,8 +11,10 @@ jobs.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,28 +22,40 @@ from pairline.operators.decode import decode_records
 from pairline.operators.tag import tagged_feed
 from pairline.plans.feeds import ORDER_FEED, PAYMENT_FEED
 from pairline.session import scratch_path
-from pairline.sources.topics import IDENTITY, TopicSource, read_records_stream
+from pairline.sources.topics import IDENTITY, TopicSource, close_topics, read_records_stream
 from pairline.spec import MATCH_COLUMNS, ORDER_SCHEMA, ORDERS_AND_PAYMENTS, PAYMENT_SCHEMA, TAGGED_COLUMNS, MatchSpec
 from pairline.streaming.matcher import CREATED, PROCESSING, RECORD, match_stream, with_clock
 
 AUDIT_COLUMNS = ("topic", "partition", "offset", "kind", "order_id", "at", "outcome", "order_partition", "order_offset")
+# How far behind a topic's latest record another may arrive: on a live broker, and in a landed table, whose files come
+# in any order.
+LATENESS = "10 minutes"
+LANDED_LATENESS = "7 days"
 ALL_OUTCOMES = ("accepted", "extra_order", "duplicate_order", "matched", "extra_payment", "orphan_payment", "expired")
 
 
-def decoded_stream(spark: SparkSession, orders: TopicSource, payments: TopicSource) -> DataFrame:
-    """Both topics read as streams, decoded with the fixed schemas and tagged (copies not removed)."""
+def decoded_stream(spark: SparkSession, orders: TopicSource, payments: TopicSource, clock: str = PROCESSING,
+                   lateness: str = LATENESS) -> DataFrame:
+    """Both topics read as streams, decoded with the fixed schemas and tagged (copies not removed).
+
+    Each topic has its own watermark on the clock column ``t``, so time passes at the pace of the slower one.
+    """
     o = decode_records(read_records_stream(spark, orders), ORDER_SCHEMA, keep=("topic",))
     p = decode_records(read_records_stream(spark, payments), PAYMENT_SCHEMA, keep=("topic",))
-    return tagged_feed(o, p)
+    return tagged_feed(with_clock(o, clock, lateness), with_clock(p, clock, lateness), extra=("t",))
+
+
+def usable(spec: MatchSpec) -> Column:
+    """True for events with a key and a clock. Written as one condition on the clock, so that Spark does not filter
+    records before the watermark has seen their time."""
+    return F.when(F.col("t").isNotNull(), F.col(spec.key).isNotNull()).otherwise(False)
 
 
 def outcome_stream(spark: SparkSession, orders: TopicSource, payments: TopicSource,
                    spec: MatchSpec = ORDERS_AND_PAYMENTS, clock: str = RECORD,
-                   emit: tuple[str, ...] = ("matched",), lateness: str = "0 seconds") -> DataFrame:
+                   emit: tuple[str, ...] = ("matched",), lateness: str = LATENESS) -> DataFrame:
     """The matcher's output stream over two topics; events with no key or clock never enter it."""
-    feed = with_clock(decoded_stream(spark, orders, payments), clock, lateness)
-    valid = feed.where(F.col(spec.key).isNotNull() & F.col("t").isNotNull())
-    return match_stream(valid, spec, clock, emit, lateness)
+    return match_stream(decoded_stream(spark, orders, payments, clock, lateness).where(usable(spec)), spec, clock, emit)
 
 
 def matches_of(outcomes: DataFrame) -> DataFrame:
@@ -61,7 +75,7 @@ def _write(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, quer
 
 
 def run_matching(spark: SparkSession, orders: TopicSource, payments: TopicSource, out: str, checkpoint: str,
-                 spec: MatchSpec = ORDERS_AND_PAYMENTS, clock: str = RECORD, lateness: str = "0 seconds",
+                 spec: MatchSpec = ORDERS_AND_PAYMENTS, clock: str = RECORD, lateness: str = LATENESS,
                  trigger: dict | None = None) -> StreamingQuery:
     """Start the matching stream: append match documents to ``out`` (a parquet folder)."""
     docs = matches_of(outcome_stream(spark, orders, payments, spec, clock, ("matched",), lateness))
@@ -69,13 +83,13 @@ def run_matching(spark: SparkSession, orders: TopicSource, payments: TopicSource
 
 
 def run_audit(spark: SparkSession, orders: TopicSource, payments: TopicSource, out: str, checkpoint: str,
-              spec: MatchSpec = ORDERS_AND_PAYMENTS, trigger: dict | None = None) -> StreamingQuery:
+              spec: MatchSpec = ORDERS_AND_PAYMENTS, lateness: str = LATENESS,
+              trigger: dict | None = None) -> StreamingQuery:
     """Start the audit stream: every event's outcome, every expiry, and records without a key."""
-    feed = with_clock(decoded_stream(spark, orders, payments), RECORD)
-    valid = feed.where(F.col(spec.key).isNotNull())
-    outcomes = match_stream(valid, spec, RECORD, ALL_OUTCOMES).select(*AUDIT_COLUMNS)
+    feed = decoded_stream(spark, orders, payments, RECORD, lateness)
+    outcomes = match_stream(feed.where(usable(spec)), spec, RECORD, ALL_OUTCOMES).select(*AUDIT_COLUMNS)
     invalid = (
-        feed.where(F.col(spec.key).isNull())
+        feed.where(~usable(spec) & F.col("topic").isNotNull())
         .dropDuplicatesWithinWatermark(IDENTITY)
         .select("topic", "partition", "offset", "kind", "order_id", F.col("arrived_at").alias("at"),
                 F.lit("invalid").alias("outcome"), F.lit(None).cast("int").alias("order_partition"),
@@ -85,10 +99,10 @@ def run_audit(spark: SparkSession, orders: TopicSource, payments: TopicSource, o
 
 
 def run_outcomes(spark: SparkSession, orders: TopicSource, payments: TopicSource, out: str, checkpoint: str,
-                 emit: tuple[str, ...], spec: MatchSpec = ORDERS_AND_PAYMENTS,
+                 emit: tuple[str, ...], spec: MatchSpec = ORDERS_AND_PAYMENTS, lateness: str = LATENESS,
                  trigger: dict | None = None) -> StreamingQuery:
     """Start a stream publishing the matcher's rows with the given outcomes (for example expiries)."""
-    return _write(outcome_stream(spark, orders, payments, spec, RECORD, emit), out, checkpoint, trigger)
+    return _write(outcome_stream(spark, orders, payments, spec, RECORD, emit, lateness), out, checkpoint, trigger)
 
 
 def run_landing_dedup(spark: SparkSession, sources: list[TopicSource], out: str, checkpoint: str,
@@ -146,36 +160,42 @@ def run_hourly_matches(spark: SparkSession, matches_path: str, out_table: str, c
             .trigger(**(trigger or {"availableNow": True})).foreachBatch(publish).start())
 
 
-def finish(query: StreamingQuery, timeout_s: float = 1800.0) -> StreamingQuery:
+def finish(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded (``availableNow``) query to end; raise its error if it failed."""
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
-def drain(query: StreamingQuery, timeout_s: float = 1800.0, poll_s: float = 0.5) -> StreamingQuery:
+def finish_input(spark: SparkSession, sources: tuple[TopicSource, ...], start: Callable[[], StreamingQuery],
+                 lateness: str = LANDED_LATENESS) -> None:
+    """Run a bounded query over landed topics to the end of its input, then once more on the same checkpoint after the
+    topics' closing records, which release the last events."""
+    finish(start())
+    close_topics(spark, sources, lateness)
+    finish(start())
+
+
+def late_records_dropped(query: StreamingQuery) -> int:
+    """How many records of the query's recent batches were behind the watermark: late ones, and copies."""
+    return sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p["stateOperators"])
+
+
+def drain(query: StreamingQuery, poll_s: float = 0.5) -> StreamingQuery:
     """Stop a query with a processing-time trigger once it has taken all available input.
 
-    With processing-time timers a query keeps running batches for its
-    timers, so it never reports being idle; it is stopped once a batch after
-    the input took no new rows (or two batches took none at all).
+    With processing-time timers a query keeps running batches for its timers, so it never reports being idle. It is
+    stopped after a batch that found nothing new in any source.
     """
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
+    while True:
         if query.exception() is not None:
             raise query.exception()
-        progress = query.recentProgress
-        rows = [p.get("numInputRows", 0) for p in progress]
-        if (any(rows) and rows[-1] == 0) or (len(rows) >= 2 and not any(rows)):
+        last = query.lastProgress
+        if last and last["batchId"] > 0 and all(x["startOffset"] == x["endOffset"] for x in last["sources"]):
             break
         time.sleep(poll_s)
-    else:
-        query.stop()
-        raise TimeoutError(f"streaming query did not drain within {timeout_s} s")
-    while query.status.get("isTriggerActive") and time.monotonic() < deadline:
+    while query.status.get("isTriggerActive"):
         time.sleep(0.05)
     query.stop()
     return query
@@ -184,29 +204,33 @@ def drain(query: StreamingQuery, timeout_s: float = 1800.0, poll_s: float = 0.5)
 # Named jobs over the landed tables of a folder.
 
 
-def _sources(folder: str, cap: int | None = None) -> tuple[TopicSource, TopicSource]:
-    return (TopicSource.landed(folder, ORDER_FEED, max_per_trigger=cap),
-            TopicSource.landed(folder, PAYMENT_FEED, max_per_trigger=cap))
+def _sources(folder: str, root: str | None = None) -> tuple[TopicSource, TopicSource]:
+    """The landed topics; with ``root``, a folder of the run's own, they can be closed."""
+    found = (TopicSource.landed(folder, ORDER_FEED), TopicSource.landed(folder, PAYMENT_FEED))
+    return tuple(replace(s, closing=root and f"{root}/closing/{i}") for i, s in enumerate(found))
 
 
 def paid_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The matching stream over both topics; returns the match documents it appended."""
     root = scratch_path(spark, "paid_orders_stream")
-    finish(run_matching(spark, *_sources(folder), f"{root}/matches", f"{root}/checkpoint"))
+    src = _sources(folder, root)
+    finish_input(spark, src, lambda: run_matching(spark, *src, f"{root}/matches", f"{root}/checkpoint", lateness=LANDED_LATENESS))
     return spark.read.parquet(f"{root}/matches").select(*MATCH_COLUMNS)
 
 
 def audit_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The audit stream: each event's outcome as handled and each expiry once its deadline passed."""
     root = scratch_path(spark, "audit_stream")
-    finish(run_audit(spark, *_sources(folder), f"{root}/audit", f"{root}/checkpoint"))
+    src = _sources(folder, root)
+    finish_input(spark, src, lambda: run_audit(spark, *src, f"{root}/audit", f"{root}/checkpoint", lateness=LANDED_LATENESS))
     return spark.read.parquet(f"{root}/audit").select(*AUDIT_COLUMNS)
 
 
 def expired_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted order as it expires unpaid."""
     root = scratch_path(spark, "expired_orders_stream")
-    finish(run_outcomes(spark, *_sources(folder), f"{root}/expired", f"{root}/checkpoint", ("expired",)))
+    src = _sources(folder, root)
+    finish_input(spark, src, lambda: run_outcomes(spark, *src, f"{root}/expired", f"{root}/checkpoint", ("expired",), lateness=LANDED_LATENESS))
     return spark.read.parquet(f"{root}/expired").select(
         "order_id", "partition", "offset", "opened_at", F.col("at").alias("expired_at"), "customer_id",
         F.col("order_amount").alias("amount"))
@@ -215,7 +239,8 @@ def expired_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_payments_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment that finds no live order, as it arrives."""
     root = scratch_path(spark, "orphan_payments_stream")
-    finish(run_outcomes(spark, *_sources(folder), f"{root}/orphans", f"{root}/checkpoint", ("orphan_payment",)))
+    src = _sources(folder, root)
+    finish_input(spark, src, lambda: run_outcomes(spark, *src, f"{root}/orphans", f"{root}/checkpoint", ("orphan_payment",), lateness=LANDED_LATENESS))
     return spark.read.parquet(f"{root}/orphans").select(
         "partition", "offset", "arrived_at", "order_id", "payment_id", F.col("payment_amount").alias("amount"))
 
@@ -223,7 +248,8 @@ def orphan_payments_stream(spark: SparkSession, folder: str) -> DataFrame:
 def outcome_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals per outcome over the audit stream, as they stand after the whole input."""
     root = scratch_path(spark, "outcome_counts_stream")
-    finish(run_audit(spark, *_sources(folder), f"{root}/audit", f"{root}/checkpoint"))
+    src = _sources(folder, root)
+    finish_input(spark, src, lambda: run_audit(spark, *src, f"{root}/audit", f"{root}/checkpoint", lateness=LANDED_LATENESS))
     finish(run_running_counts(spark, f"{root}/audit", f"{root}/counts", f"{root}/counts_checkpoint"))
     return spark.read.parquet(f"{root}/counts").select("outcome", F.col("events").cast("bigint").alias("events"))
 
@@ -231,11 +257,12 @@ def outcome_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_match_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and paid amount per hour of payment arrival, from the matching stream."""
     root = scratch_path(spark, "hourly_match_counts_stream")
-    outcomes = outcome_stream(spark, *_sources(folder), emit=("matched",))
+    src = _sources(folder, root)
+    outcomes = outcome_stream(spark, *src, emit=("matched",), lateness=LANDED_LATENESS)
     docs = outcomes.where(F.col("outcome") == "matched").select(
         *[c if c != "payment_amount" else "payment_amount" for c in
           ("order_id", "payment_id", "payment_amount")], F.col("at").alias("paid_at"))
-    finish(_write(docs, f"{root}/matches", f"{root}/checkpoint", None))
+    finish_input(spark, src, lambda: _write(docs, f"{root}/matches", f"{root}/checkpoint", None))
     finish(run_hourly_matches(spark, f"{root}/matches", f"{root}/hourly", f"{root}/hourly_checkpoint"))
     return spark.read.parquet(f"{root}/hourly")
 
@@ -258,7 +285,8 @@ def decoded_events_stream(spark: SparkSession, folder: str) -> DataFrame:
 def pending_orders_live(spark: SparkSession, folder: str) -> DataFrame:
     """The pending orders the matching stream holds in its checkpointed state after the whole input."""
     root = scratch_path(spark, "pending_orders_live")
-    finish(run_matching(spark, *_sources(folder), f"{root}/matches", f"{root}/checkpoint"))
+    src = _sources(folder, root)
+    finish_input(spark, src, lambda: run_matching(spark, *src, f"{root}/matches", f"{root}/checkpoint", lateness=LANDED_LATENESS))
     return read_pending_state(spark, f"{root}/checkpoint")
 
 
@@ -279,8 +307,9 @@ def read_pending_state(spark: SparkSession, checkpoint: str, spec: MatchSpec = O
 def match_out_of_order_stream(spark: SparkSession, folder: str, lateness: str = "15 minutes") -> DataFrame:
     """Matching on producer time with an allowed lateness: early payments are buffered, not lost."""
     root = scratch_path(spark, "match_out_of_order_stream")
-    finish(run_matching(spark, *_sources(folder), f"{root}/matches", f"{root}/checkpoint", clock=CREATED,
-                        lateness=lateness))
+    src = _sources(folder, root)
+    finish_input(spark, src, lambda: run_matching(spark, *src, f"{root}/matches", f"{root}/checkpoint", clock=CREATED,
+                                                  lateness=lateness), lateness)
     return spark.read.parquet(f"{root}/matches").select(*MATCH_COLUMNS)
 
 

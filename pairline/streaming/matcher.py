@@ -9,17 +9,17 @@ the batch cannot change the result.
 
 Clocks:
 
-* ``record`` (default): the broker timestamp. A watermark on it with no delay
-  drives an event-time timer at each pending order's deadline, so unpaid
-  orders are freed (and reported, when asked) as soon as the stream's time
-  passes their deadline. A payment is checked against the exact, inclusive
-  deadline, so results do not depend on when timers fire.
+* ``record`` (default): the broker timestamp. Events are buffered in state
+  until the watermark, the latest time of the slower topic less the allowed
+  lateness, has passed them. They are then handled in time order, so results
+  do not depend on how records were dealt into micro-batches. Spark drops
+  records behind the watermark: copies of handled ones, and late ones, which
+  :func:`pairline.streaming.jobs.late_records_dropped` counts.
 * ``processing``: the machines' wall clock, as the job was first deployed: an
   order stays pending until a processing-time timer of ``ttl`` fires, and a
   payment matches whatever is still pending.
-* ``created``: the producers' created_at, with an allowed lateness. Events
-  are buffered in state until the watermark passes them, then handled in
-  created order, so a payment sent shortly before its order still finds it.
+* ``created``: the same on the producers' created_at, so a payment sent
+  shortly before its order still finds it.
 
 Every row the operator emits has the columns of :data:`OUTPUT_SCHEMA`; the
 jobs in :mod:`pairline.streaming.jobs` select what they publish.
@@ -53,7 +53,7 @@ OUTPUT_SCHEMA = (
 
 STATE_SCHEMA = (
     "t LONG, topic STRING, partition INT, offset BIGINT, arrived LONG, order_date STRING, created_at STRING, "
-    "customer_id STRING, amount INT, buffered STRING"
+    "customer_id STRING, amount INT, due LONG, buffered STRING"
 )
 
 _OUT_COLS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]
@@ -117,12 +117,12 @@ def _order_key(e: dict):
 def _pending_from_state(state: GroupState) -> dict | None:
     if not state.exists:
         return None
-    (t, topic, partition, offset, arrived, order_date, created_at, customer_id, amount, buffered) = state.get
+    (t, topic, partition, offset, arrived, order_date, created_at, customer_id, amount, due, buffered) = state.get
     if t is None:
         return None
     return {"t": int(t), "topic": topic, "partition": partition, "offset": offset, "arrived": arrived,
             "order_date": order_date, "created_at": created_at, "customer_id": customer_id,
-            "amount": None if amount is None or pd.isna(amount) else int(amount)}
+            "amount": None if amount is None or pd.isna(amount) else int(amount), "due": due}
 
 
 def _buffer_from_state(state: GroupState) -> list[dict]:
@@ -183,12 +183,15 @@ def make_state_function(spec: MatchSpec, clock: str, emit: tuple[str, ...]):
             state.remove()
             return
         p = pend or {}
+        now = state.getCurrentProcessingTimeMs() if clock == PROCESSING else 0
+        if clock == PROCESSING and ttl_us is not None and p.get("due") is None:
+            p["due"] = now + ttl_us // 1000
         state.update((p.get("t"), p.get("topic"), p.get("partition"), p.get("offset"), p.get("arrived"),
-                      p.get("order_date"), p.get("created_at"), p.get("customer_id"), p.get("amount"),
+                      p.get("order_date"), p.get("created_at"), p.get("customer_id"), p.get("amount"), p.get("due"),
                       json.dumps(buffer) if buffer else None))
         if clock == PROCESSING:
             if ttl_us is not None:
-                state.setTimeoutDuration(max(1, ttl_us // 1000))
+                state.setTimeoutDuration(max(1, int(p["due"]) - now))
             return
         due = []
         if pend is not None and ttl_us is not None:
@@ -214,7 +217,7 @@ def make_state_function(spec: MatchSpec, clock: str, emit: tuple[str, ...]):
                 watermark_ms = state.getCurrentWatermarkMs()
             except Exception:
                 watermark_ms = None
-        if clock == CREATED:
+        if clock != PROCESSING:
             # Release buffered events the watermark has passed; later ones wait.
             buffer = _buffer_from_state(state) + events
             wm_us = None if watermark_ms is None else watermark_ms * 1000
@@ -228,8 +231,7 @@ def make_state_function(spec: MatchSpec, clock: str, emit: tuple[str, ...]):
             save(state, pend, rest, watermark_ms)
         elif state.hasTimedOut and not events:
             if pend is not None and "expired" in wanted:
-                due = pend["t"] + ttl_us if ttl_us is not None else pend["t"]
-                out.append(_out_row(pend_event(pend), "expired", due, pend, pend["t"]))
+                out.append(_out_row(pend_event(pend), "expired", pend["t"] + (ttl_us or 0), pend, pend["t"]))
             state.remove()
         else:
             pend = walk(events, pend, out)
@@ -247,8 +249,8 @@ def match_stream(events: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, clock
     ``events`` carries :data:`INPUT_COLUMNS` (``t`` a TIMESTAMP). Rows with a
     NULL key or clock must be removed before. Unless the clock is
     ``processing``, the stream must already have a watermark on ``t``: set it
-    with :func:`with_clock` before removing keyless rows, so the stream's
-    time is that of every record, not only the usable ones. Returns a stream
+    with :func:`with_clock` on each topic before they are combined, so that
+    the slower topic holds the stream's time back. Returns a stream
     with :data:`OUTPUT_SCHEMA`, one row per handled event whose outcome is in
     ``emit`` (plus ``expired`` rows when asked).
     """
