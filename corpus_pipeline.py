@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairline.llm.bpe import decode, encode
+from pairline.llm.bpe import encode
 from pairline.llm.common import table, tokenizer_file
 from pairline.llm.decontamination import remove_leaks
 from pairline.llm.language import keep_identified, learn_languages
@@ -37,8 +37,7 @@ def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's token ids and the text that they decode to, as a model will see it."""
-    path = tokenizer_file("word_bpe_49k.json")
-    return decode(encode(docs, path), path)
+    return encode(docs, tokenizer_file("word_bpe_49k.json"), decoded="decoded")
 
 
 STAGES = [

@@ -93,19 +93,28 @@ def encoder(settings: str) -> Encoder:
     return Encoder(loaded(settings))
 
 
-def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the token ids of each whole text, without special tokens around it.
+def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of each whole text, without special tokens around it, and if `decoded` names a column, the text
+    that the ids stand for.
 
-    A null or empty text has no ids. A column that is already named `ids` is replaced.
+    A null or empty text has no ids, and decodes to the empty text. Columns that already have these names are replaced.
     """
     vocabulary = share(docs.sparkSession, path)
 
     def answer(texts: pa.Array) -> pa.Array:
-        found = list(encoder(vocabulary.value).texts(texts.to_pylist()))
-        offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        found = [np.frombuffer(x, np.int32) for x in encoder(vocabulary.value).texts(texts.to_pylist())]
+        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        listed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        again = pa.array((as_text(vocabulary.value, x.tolist()) if decoded else None for x in found), pa.string())
+        return pa.StructArray.from_arrays([listed, again], names=["ids", "decoded"])
 
-    return docs.withColumn(ids, in_batches(answer, "array<int>", text_of(text)))
+    both = docs.withColumn("encoded", in_batches(answer, "struct<ids: array<int>, decoded: string>", text_of(text)))
+    names = {ids: "encoded.ids"} | ({decoded: "encoded.decoded"} if decoded else {})
+    return both.select(*(c for c in docs.columns if c not in names), *(F.col(own).alias(name) for name, own in names.items()))
+
+
+def as_text(settings: str, ids: list[int]) -> str:
+    return loaded(settings).whole.decode(ids, skip_special_tokens=False)
 
 
 def decode(docs: DataFrame, path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -113,16 +122,14 @@ def decode(docs: DataFrame, path: str, ids: str = "ids", text: str = "decoded")
     vocabulary = share(docs.sparkSession, path)
 
     def answer(rows: pa.Array) -> pa.Array:
-        decoded = loaded(vocabulary.value).whole.decode
-        return pa.array((decoded(row.as_py() or [], skip_special_tokens=False) for row in rows), pa.string())
+        return pa.array((as_text(vocabulary.value, row.as_py() or []) for row in rows), pa.string())
 
     return docs.withColumn(text, in_batches(answer, "string", F.col(ids)))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many tokens it has, and digests of its ids and of the text that they decode to."""
-    path = tokenizer_file("word_bpe_49k.json")
-    docs = decode(encode(table(spark, folder, "documents").select("doc_id", "text"), path), path)
+    docs = encode(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), decoded="decoded")
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

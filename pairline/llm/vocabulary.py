@@ -5,6 +5,7 @@ The vocabularies meant here drop white space, so a text's tokens are those of it
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -13,6 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+# The library's threads in each Python process; Spark runs one for each task.
+os.environ.setdefault("RAYON_NUM_THREADS", "2")
+
 KEPT_CHUNKS = 200_000
 KEPT_LENGTH = 48
 CHUNKS_AT_ONCE = 100_000

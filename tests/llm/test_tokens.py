@@ -34,10 +34,12 @@ def test_transducer_counts_as_the_library_does(vocabulary, settings, monkeypatch
 
 
 def test_columns_with_odd_rows_and_clashing_names(spark, vocabulary, vocabulary_path):
-    docs = spark.createDataFrame([(i, x, "old") for i, x in enumerate(ODD)], "doc_id long, text string, ids string")
+    docs = spark.createDataFrame([(i, x, "old") for i, x in enumerate(ODD)], "i long, text string, ids string")
     rows = count_tokens(decode(encode(docs, vocabulary_path), vocabulary_path), vocabulary_path).collect()
     assert len(rows) == len(ODD)
     for row in rows:
         expected = vocabulary.ids(row.text or "")
         assert (row.ids, row.n_tokens, row.decoded) == (expected, len(expected), vocabulary.whole.decode(expected, skip_special_tokens=False))
+    both = encode(docs, vocabulary_path, decoded="text").collect()
+    assert sorted((row.i, row.ids, row.text) for row in both) == sorted((row.i, row.ids, row.decoded) for row in rows)
     assert encode(docs.limit(0), vocabulary_path).count() == 0
