@@ -34,7 +34,7 @@ UNWANTED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup promo promoted promotion related replies reply "
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
-)
+)
 
 
 class Node:

@@ -27,7 +27,7 @@ GROUPS = (
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("gay", "straight", "lesbian", "bisexual", "transgender", "queer"),
     ("immigrants", "refugees", "citizens", "foreigners"), ("old", "young", "elderly"), ("disabled", "blind", "deaf"),
-)
+)
 SWAPS = {term: line[(at + 1) % len(line)].encode() for line in GROUPS for at, term in enumerate(line)}
 SWAPS = {term.encode(): other for term, other in SWAPS.items()}
 # Bytes that can't stand in a word become spaces; A to Z become lower case.
