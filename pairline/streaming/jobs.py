@@ -22,6 +22,7 @@ from pairline.operators.decode import decode_records
 from pairline.operators.tag import tagged_feed
 from pairline.plans.feeds import ORDER_FEED, PAYMENT_FEED
 from pairline.session import scratch_path
+from pairline.sources.documents import DocumentSink, write_documents
 from pairline.sources.topics import IDENTITY, TopicSource, close_topics, read_records_stream
 from pairline.spec import MATCH_COLUMNS, ORDER_SCHEMA, ORDERS_AND_PAYMENTS, PAYMENT_SCHEMA, TAGGED_COLUMNS, MatchSpec
 from pairline.streaming.matcher import CREATED, PROCESSING, RECORD, match_stream, with_clock
@@ -74,12 +75,13 @@ def _write(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, quer
     return writer.start(path)
 
 
-def run_matching(spark: SparkSession, orders: TopicSource, payments: TopicSource, out: str, checkpoint: str,
-                 spec: MatchSpec = ORDERS_AND_PAYMENTS, clock: str = RECORD, lateness: str = LATENESS,
+def run_matching(spark: SparkSession, orders: TopicSource, payments: TopicSource, out: str | DocumentSink,
+                 checkpoint: str, spec: MatchSpec = ORDERS_AND_PAYMENTS, clock: str = RECORD, lateness: str = LATENESS,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Start the matching stream: append match documents to ``out`` (a parquet folder)."""
+    """Start the matching stream: append match documents to ``out``, a document sink or a parquet folder."""
     docs = matches_of(outcome_stream(spark, orders, payments, spec, clock, ("matched",), lateness))
-    return _write(docs, out, checkpoint, trigger)
+    sink = DocumentSink(path=out) if isinstance(out, str) else out
+    return write_documents(docs, sink, checkpoint, trigger=trigger or {"availableNow": True})
 
 
 def run_audit(spark: SparkSession, orders: TopicSource, payments: TopicSource, out: str, checkpoint: str,
