@@ -14,15 +14,19 @@ order of (clock, openings before closings, arrival, partition, offset):
   the key's last match, else ``orphan_payment``.
 * An accepted order never matched expires at ``t0 + ttl``.
 
-The plan is one shuffle by key. Each key's events are sorted once; window
-functions over that order remove re-landed copies and cut the history into
-clusters: runs of orders with no payment between them and no gap above the
-ttl. A cluster that spans at most the ttl has exactly one accepted order, its
+A key's history is dealt into spans of time, so that no task holds a whole key
+however much of the traffic it has. The events are shuffled once, by key and
+span, and saved sorted. Windows over each span remove re-landed copies and cut
+the history into clusters: runs of orders with no payment between them and no
+gap above the ttl. What a span must know of the others (the event before it,
+the cluster open at its start, the next order and payment after its end) comes
+from a table with one row per key and span.
+
+A cluster that spans at most the ttl has exactly one accepted order, its
 first, so nearly every row is resolved by running windows alone. Only the
 part of a longer cluster after its first order's deadline needs a sequential
 fold over its orders; that fold runs on a small grouped side path and is
-joined back to the rows of that part alone. Every outcome is then a row-local
-expression.
+joined back. Every outcome is then a row-local expression.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairline.session import saved
 from pairline.spec import ORDERS_AND_PAYMENTS, MatchSpec
 
 ARRIVAL = "arrival"
@@ -52,7 +57,7 @@ EVENT_COLUMNS = (
     "t",
 )
 
-_NEG_INF = -(2**62)
+SPAN_SECONDS = 3600
 
 _ORDER = ["_t", "_k", "_tie", "partition", "offset", "topic"]
 
@@ -86,79 +91,110 @@ def _payment_struct() -> Column:
     )
 
 
-def resolve(events: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, dedupe: bool = True) -> DataFrame:
+def resolve(events: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """Give every event its outcome under the matching rules.
 
     ``events`` has the columns of :data:`EVENT_COLUMNS`, a non-NULL key and a
-    non-NULL clock ``t``. With ``dedupe``, rows repeating a (topic, partition,
-    offset) already seen are dropped inside the keyed pass, which saves a
-    separate shuffle. Returns the event columns plus:
+    non-NULL clock ``t``. Rows repeating a (topic, partition, offset) count
+    once. ``span_seconds`` is the longest stretch of a key's history that one
+    task sorts; it changes no row. Returns the event columns plus:
 
     * ``outcome``: accepted, extra_order, duplicate_order, matched,
       extra_payment or orphan_payment;
     * ``anchor``: for an order, the pending order it opened or was ignored
       against; for a matched or extra payment, the order it found live;
-    * ``next_payment``: for an order, the key's next payment;
-    * ``paid``: for an accepted order, whether that next payment matched it.
+    * ``next_payment``, ``next_order``: the key's next payment and order;
+    * ``missed``: for an orphan payment, the key's latest accepted order if
+      that had expired unpaid;
+    * ``paid``: for an accepted order, whether its next payment matched it.
     """
-    key = spec.key
-    ttl = spec.ttl_micros
+    key, ttl = spec.key, spec.ttl_micros
+    in_span = Window.partitionBy(key, "_span").orderBy(*_ORDER)
+    running = in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    coming = Window.partitionBy(key, "_span").orderBy(*[F.col(c).desc() for c in _ORDER]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    is_order = F.col("_k") == 0
+
     ev = events.select(
         *EVENT_COLUMNS,
         F.unix_micros("t").alias("_t"),
         F.when(F.col("kind") == spec.opening, 0).otherwise(1).alias("_k"),
         F.unix_micros("arrived_at").alias("_tie"),
+        F.floor(F.unix_seconds("t") / span_seconds).alias("_span"),
     )
-    w = Window.partitionBy(key).orderBy(*_ORDER)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_order = F.col("_k") == 0
+    record = F.struct("topic", "partition", "offset")
+    ev = ev.withColumn("_copy", F.lag(record).over(in_span).eqNullSafe(record)).where(~F.col("_copy")).drop("_copy")
+    ev = saved(ev.withColumn("_before", F.lag(F.struct("_t", "_k")).over(in_span)))
 
-    if dedupe:
-        same = (
-            (F.lag("topic").over(w) == F.col("topic"))
-            & (F.lag("partition").over(w) == F.col("partition"))
-            & (F.lag("offset").over(w) == F.col("offset"))
-        )
-        ev = ev.withColumn("_copy", F.coalesce(same, F.lit(False))).where(~F.col("_copy")).drop("_copy")
-
-    prev_k = F.lag("_k").over(w)
-    prev_t = F.lag("_t").over(w)
-    gap = (F.col("_t") > prev_t + F.lit(ttl)) if ttl is not None else F.lit(False)
+    ev = ev.join(_other_spans(ev, key, ttl), [key, "_span"], "left")
+    ev = ev.withColumn("_before", F.coalesce("_before", "_event_before"))
+    same_tick = F.coalesce((F.col("_before._k") == 1) & (F.col("_before._t") == F.col("_t")), F.lit(False))
     ev = ev.select(
         "*",
-        (is_order & (prev_k.isNull() | (prev_k == 1) | gap)).alias("_cstart"),
-        (~is_order & ~F.coalesce((prev_k == 1) & (prev_t == F.col("_t")), F.lit(False))).alias("_first_pay"),
-        F.coalesce(prev_k == 0, F.lit(False)).alias("_after_order"),
+        (is_order & (F.col("_before").isNull() | _starts(F.col("_t"), F.col("_before"), ttl))).alias("_cstart"),
+        (~is_order & ~same_tick).alias("_first_pay"),
+        F.coalesce(F.col("_before._k") == 0, F.lit(False)).alias("_after_order"),
     )
-    # The first order of the row's cluster, and whether the row's payment tick
-    # started right after an order (only then can it find a live order).
+
+    def latest(when: Column, value: Column) -> Column:
+        return F.last(F.when(when, value), ignorenulls=True)
+
+    # The first order of the row's cluster, whether the row's payment tick started right after an order (only then can
+    # it find a live order), and when the first payment after the cluster came.
     ev = ev.select(
         "*",
-        F.last(F.when(F.col("_cstart"), _anchor_struct()), ignorenulls=True).over(running).alias("_first"),
-        F.last(F.when(F.col("_first_pay"), F.col("_after_order")), ignorenulls=True).over(running).alias("_tick_live"),
+        F.coalesce(latest(F.col("_cstart"), _anchor_struct()).over(running), "_open").alias("_first"),
+        latest(F.col("_first_pay"), F.col("_after_order")).over(running).alias("_tick_live"),
+        F.coalesce(latest(~is_order & F.col("_after_order"), F.col("_t")).over(running), "_closed_before").alias("_closed"),
+        F.coalesce(latest(~is_order, _payment_struct()).over(coming), "_payment_after").alias("next_payment"),
+        F.coalesce(latest(is_order, _anchor_struct()).over(coming), "_order_after").alias("next_order"),
     )
-    if ttl is not None:
-        beyond = is_order & (F.col("_t") > F.col("_first._t") + F.lit(ttl))
-        tail_flag = F.when(F.col("_cstart"), F.lit(False)).when(beyond, F.lit(True))
-        ev = ev.select("*", F.coalesce(F.last(tail_flag, ignorenulls=True).over(running), F.lit(False)).alias("_tail"))
-    else:
-        ev = ev.withColumn("_tail", F.lit(False))
+    return _outcomes(_with_anchor(ev, key, ttl), ttl)
+
+
+def _starts(t: Column, before: Column, ttl: int | None) -> Column:
+    """Whether an order at ``t`` starts a cluster, given the event before it."""
+    return (before["_k"] == 1) | (t > before["_t"] + F.lit(ttl) if ttl is not None else F.lit(False))
 
-    rev = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in _ORDER]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+
+def _other_spans(ev: DataFrame, key: str, ttl: int | None) -> DataFrame:
+    """What each span of a key must know of the key's other spans. Keys with a single span need no row."""
+    is_order, t, before = F.col("_k") == 0, F.col("_t"), F.col("_before")
+    edges = ev.groupBy(key, "_span").agg(
+        F.min(F.struct("_t", "_k")).alias("head"),
+        F.max(F.struct("_t", "_k")).alias("tail"),
+        F.max(F.when(is_order & _starts(t, before, ttl), _anchor_struct())).alias("start"),
+        F.max(F.when(~is_order & (before["_k"] == 0), t)).alias("closed"),
+        F.min(F.when(is_order, _anchor_struct())).alias("order"),
+        F.min(F.when(~is_order, _payment_struct())).alias("payment"),
     )
-    ev = ev.withColumn(
-        "next_payment", F.last(F.when(~is_order, _payment_struct()), ignorenulls=True).over(rev)
+    by_span = Window.partitionBy(key).orderBy("_span")
+    earlier = by_span.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.col("_span").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    head, last = F.col("head"), F.col("_event_before")
+    opens = (head["_k"] == 0) & (last.isNull() | _starts(head["_t"], last, ttl))
+    closes = (head["_k"] == 1) & (last["_k"] == 0)
+    edges = edges.withColumn("_event_before", F.lag("tail").over(by_span)).select(
+        "*",
+        F.coalesce("start", F.when(opens, F.col("order"))).alias("last_start"),
+        F.coalesce("closed", F.when(closes, head["_t"])).alias("last_closed"),
     )
-
-    return _outcomes(_with_anchor(ev, key, ttl), ttl)
+    known = edges.select(
+        key, "_span", "_event_before",
+        F.last("last_start", ignorenulls=True).over(earlier).alias("_open"),
+        F.last("last_closed", ignorenulls=True).over(earlier).alias("_closed_before"),
+        F.last("order", ignorenulls=True).over(later).alias("_order_after"),
+        F.last("payment", ignorenulls=True).over(later).alias("_payment_after"),
+    )
+    return known.where(F.coalesce(F.col("_event_before").isNotNull() | F.col("_order_after").isNotNull()
+                                  | F.col("_payment_after").isNotNull(), F.lit(False)))
 
 
 def _with_anchor(ev: DataFrame, key: str, ttl: int | None) -> DataFrame:
     """Attach to each row the pending order it meets (``anchor``).
 
-    Rows outside the tail of a long cluster meet their cluster's first order.
-    In a tail, the chain of pending orders is folded per cluster: each step is
+    Rows up to the deadline of their cluster's first order meet that order.
+    After it, the chain of pending orders is folded per cluster: each step is
     the first order later than the previous pending order's deadline. The
     folds form a small table (one row per long cluster) that is joined back;
     adaptive execution broadcasts it only when its measured size is under the
@@ -172,27 +208,25 @@ def _with_anchor(ev: DataFrame, key: str, ttl: int | None) -> DataFrame:
         return F.when(opens, F.struct(F.concat(acc["chain"], F.array(x)).alias("chain"), x["_t"].alias("last"))
                       ).otherwise(acc)
 
+    ev = ev.withColumn("_opened", F.col("_first._t"))
     chain = (
-        ev.where(F.col("_tail") & (F.col("_k") == 0))
-        .groupBy(key, "_first")
+        ev.where((F.col("_k") == 0) & (F.col("_t") > F.col("_opened") + F.lit(ttl)))
+        .groupBy(key, "_opened")
         .agg(F.array_sort(F.collect_list(_anchor_struct())).alias("_orders"))
         .select(
             key,
-            "_first",
-            F.lit(True).alias("_long"),
+            "_opened",
             F.aggregate(
                 "_orders",
-                F.struct(F.slice("_orders", 1, 0).alias("chain"), F.col("_first._t").alias("last")),
+                F.struct(F.slice("_orders", 1, 0).alias("chain"), F.col("_opened").alias("last")),
                 step,
                 lambda acc: acc["chain"],
             ).alias("_chain"),
         )
     )
-    joined = ev.join(chain, on=[key, "_first"], how="left")
-    live = F.filter("_chain", lambda a: a["_t"] <= F.col("_t"))
-    anchor = F.when(F.col("_tail") & F.col("_long").isNotNull(),
-                    F.coalesce(F.try_element_at(live, F.lit(-1)), F.col("_first"))).otherwise(F.col("_first"))
-    return joined.withColumn("anchor", anchor).drop("_chain", "_long")
+    met = F.filter("_chain", lambda a: a["_t"] <= F.col("_t"))
+    return ev.join(chain, [key, "_opened"], "left").withColumn(
+        "anchor", F.coalesce(F.try_element_at(met, F.lit(-1)), F.col("_first")))
 
 
 def _outcomes(rows: DataFrame, ttl: int | None) -> DataFrame:
@@ -217,8 +251,9 @@ def _outcomes(rows: DataFrame, ttl: int | None) -> DataFrame:
         .when(F.coalesce(live, F.lit(False)), F.lit("extra_payment"))
         .otherwise(F.lit("orphan_payment"))
     )
-    out = rows.select(*EVENT_COLUMNS, "_t", outcome.alias("outcome"), "anchor", "next_payment",
+    out = rows.select(*EVENT_COLUMNS, "_t", "_closed", outcome.alias("outcome"), "anchor", "next_payment", "next_order",
                       F.when(is_order & is_anchor, paid).alias("paid"))
-    return out.withColumn(
-        "anchor", F.when(F.col("outcome").isin("orphan_payment"), F.lit(None)).otherwise(F.col("anchor"))
-    )
+    orphan = F.col("outcome") == "orphan_payment"
+    expired = F.col("_closed") > anchor["_t"] + F.lit(ttl)
+    return out.select(*EVENT_COLUMNS, "_t", "outcome", F.when(~orphan, anchor).alias("anchor"), "next_payment",
+                      "next_order", F.when(orphan & expired, anchor).alias("missed"), "paid")

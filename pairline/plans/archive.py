@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pairline.functions.encode import json_record, key_bytes
 from pairline.plans.feeds import archive_documents
 from pairline.plans.matching import History
+from pairline.sources.sinks import stored
 from pairline.spec import MATCH_COLUMNS
 
 
@@ -72,9 +73,9 @@ GROUP BY order_id, order_date, created_at, customer_id, order_amount, payment_id
 """
 
 
-def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """The match collection without the copies that retried writes left."""
-    return compact(archive_documents(spark, folder))
+def archive_compaction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite the match collection without the copies that retried writes left."""
+    return stored(compact(archive_documents(spark, folder)), "archive_compaction", out)
 
 
 def document_id(order_id: F.Column, payment_id: F.Column) -> F.Column:
@@ -109,12 +110,12 @@ def upsert(archive: DataFrame, matches: DataFrame) -> DataFrame:
     return out.select("_id", *MATCH_COLUMNS)
 
 
-def match_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The match collection after merging the recomputed matches, with one document per match."""
+def match_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the match collection after merging the recomputed matches, with one document per match."""
     matches = History(spark, folder).matches(
         F.col("arrived_at").alias("paid_at"), F.col("partition").alias("paid_partition"),
         F.col("offset").alias("paid_offset"))
-    return upsert(archive_documents(spark, folder), matches)
+    return stored(upsert(archive_documents(spark, folder), matches), "match_upsert", out)
 
 
 __all__ = ["archive_as_events", "archive_compaction", "archive_duplicates", "compact", "document_id",

@@ -18,6 +18,7 @@ from pairline.operators.decode import (
 from pairline.operators.tag import tagged_feed
 from pairline.operators.ticks import first_per_tick, surplus
 from pairline.plans.feeds import order_records, payment_records
+from pairline.sources.sinks import stored
 from pairline.sources.topics import IDENTITY, distinct_records
 from pairline.spec import ORDER_SCHEMA, PAYMENT_SCHEMA, TAGGED_COLUMNS
 
@@ -48,10 +49,11 @@ def tagged_events(spark: SparkSession, folder: str) -> DataFrame:
     return tagged_feed(o, p)
 
 
-def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot take part in matching, or lost a field to a type error, with the reason."""
-    return quarantine(order_records(spark, folder), ORDER_SCHEMA).unionByName(
+def quarantine_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write a table of the records that cannot take part in matching, or lost a field to a type error, with the reason."""
+    found = quarantine(order_records(spark, folder), ORDER_SCHEMA).unionByName(
         quarantine(payment_records(spark, folder), PAYMENT_SCHEMA))
+    return stored(found, "quarantine_records", out)
 
 
 def record_validation_report(spark: SparkSession, folder: str) -> DataFrame:

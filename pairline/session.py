@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "pairline", shuffle_partitions: int | None = None,
@@ -38,17 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write intermediate tables or stream checkpoints put them here.
-    The setting must exist: a machine-local folder would not survive the loss
-    of an executor or be visible to the other machines of a cluster.
+    Where the session names none, they go to its warehouse, which all machines
+    share too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and work tables")
-    return root.rstrip("/")
+    return ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use ``spark.checkpoint.dir`` when the session names one; otherwise set ``default`` (for tests)."""
+    """Use ``spark.checkpoint.dir`` when the session names one; otherwise set ``default``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         spark.conf.set("spark.checkpoint.dir", default)
@@ -60,3 +57,9 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/pairline/{name}/{uuid.uuid4().hex}"
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the checkpoint folder, so that a lost executor loses none of them."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()

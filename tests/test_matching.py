@@ -41,7 +41,7 @@ def test_outcomes_on_producer_time(spark, small):
     _compare(History(spark, small, clock="created"), TTL)
 
 
-def _random_events(seed, keys=12, n=400):
+def _random_events(seed, keys, n=400):
     rnd = random.Random(seed)
     base = dt.datetime(2026, 3, 2)
     rows = []
@@ -58,14 +58,14 @@ def _random_events(seed, keys=12, n=400):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_generated_histories(spark, seed):
+@pytest.mark.parametrize("seed, keys, span", [(1, 12, 3600), (2, 12, 450), (3, 1, 1000), (4, 2, 7), (5, 60, 2000)])
+def test_generated_histories(spark, seed, keys, span):
     schema = ("kind string, topic string, partition int, offset bigint, arrived_at timestamp, order_id string, "
               "order_date string, created_at string, customer_id string, amount int, payment_id string, "
               "payment_date string, t timestamp")
-    rows = _random_events(seed)
+    rows = _random_events(seed, keys)
     df = spark.createDataFrame(rows, schema).select(*EVENT_COLUMNS)
-    got = {(r.topic, r.partition, r.offset): r.outcome for r in resolve(df).collect()}
+    got = {(r.topic, r.partition, r.offset): r.outcome for r in resolve(df, span_seconds=span).collect()}
     ev = [dict(topic=r[1], partition=r[2], offset=r[3], kind=r[0], order_id=r[5],
                t=int(r[12].replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000), tie=0) for r in rows]
     for e in ev:
