@@ -1,13 +1,17 @@
 """Extract the main text of web pages by scoring their trees.
 
-Menus, adverts, forms and the like are left out by their tags and names. Each paragraph passes points for its length
-and commas to its ancestors, less to farther ones. An ancestor's points are discounted by the share of its text that is
-in links. The container with most points is kept, with those of its siblings that also read like text.
+Menus, adverts and the like are left out by their tags. Each paragraph passes points for its length and commas to its
+ancestors, less to farther ones. An ancestor's points are discounted by the share of its text that is in links. The
+container with most points is kept, with those of its siblings that also read like text.
+
+Forms and elements with names such as `sidebar` are left out too, unless they hold an article or most of the page's
+text: many pages stand in one form, or in a wrapper with a name like `has-sidebar`. There the points decide.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -23,7 +27,7 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements whose content is not markup, elements without content, and elements that are never part of an article.
 RAW = frozenset("script style textarea title noscript iframe template xmp noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNWANTED = RAW | frozenset("nav footer aside form button select svg canvas object audio video dialog menu head datalist".split())
+UNWANTED = RAW | frozenset("nav footer aside button select svg canvas object audio video dialog menu head datalist".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGIONS = frozenset("article main".split())
@@ -35,13 +39,20 @@ UNWANTED_NAMES = frozenset(
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup promo promoted promotion related replies reply "
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Of these, the names of what readers write. It can be longer than the article, and each comment can be an <article>.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
 
 
 class Node:
-    __slots__ = ("length", "linked", "parent", "points", "tag", "unwanted")
+    """`doubts`: the names that speak against the element, and `<form>` for a form."""
+
+    __slots__ = ("article", "doubts", "length", "linked", "parent", "points", "tag", "unwanted")
 
-    def __init__(self, tag: str, parent: Node | None, unwanted: bool):
+    def __init__(self, tag: str, parent: Node | None, unwanted: bool, attributes: str = ""):
         self.tag, self.parent, self.unwanted = tag, parent, unwanted
+        named = frozenset() if unwanted or tag in ("body", "html") else unwanted_names(attributes)
+        self.article = tag == "main" or tag == "article" and not any(map(of_comments, named))
+        self.doubts = frozenset() if tag in REGIONS and parent.tag not in REGIONS else named | {"<form>"} if tag == "form" else named
         self.points = 0.0
         self.length = self.linked = 0
 
@@ -55,29 +66,42 @@ class Node:
         return self.points * (1 - self.linked / max(1, self.length))
 
 
-def surrounds(tag: str, attributes: str, parent: Node) -> bool:
-    """Whether the element is something around the article. A header inside an article holds its title, so it stays."""
-    if parent.unwanted or tag in UNWANTED:
-        return True
-    if tag == "header" and not any(x.tag in REGIONS for x in (parent, *parent.ancestors())):
-        return True
-    if tag in REGIONS and parent.tag not in REGIONS or tag in ("body", "html") or "=" not in attributes:
-        return False
-    return any(part.lower() in UNWANTED_NAMES for found in NAMES.findall(attributes) for part in NAME_PARTS.findall("".join(found)))
+def words_in(name: str) -> set[str]:
+    return {part.lower() for part in NAME_PARTS.findall(name)}
+
+
+def of_comments(name: str) -> bool:
+    return not COMMENT_NAMES.isdisjoint(words_in(name))
+
+
+def unwanted_names(attributes: str) -> frozenset[str]:
+    """The element's classes, id and role that have a word that is usual around an article."""
+    if "=" not in attributes:
+        return frozenset()
+    return frozenset(name for found in NAMES.findall(attributes) for name in "".join(found).split() if not UNWANTED_NAMES.isdisjoint(words_in(name)))
+
 
+def surrounds(tag: str, parent: Node) -> bool:
+    """Whether the element's tag is of something around the article. A header inside an article holds its title, so it
+    stays."""
+    return parent.unwanted or tag in UNWANTED or tag == "header" and not any(x.tag in REGIONS for x in (parent, *parent.ancestors()))
 
-def blocks_of(html: str) -> list[tuple[Node, str]]:
-    """The page's blocks of text in order, without those around the article, each with the element that holds it."""
+
+def blocks_of(html: str) -> list[tuple[Node, str, int]]:
+    """The page's blocks of text in order, without those in unwanted tags, each with the element that holds it and the
+    length of its links."""
     top = node = Node("", None, False)
-    found: list[tuple[Node, str]] = []
+    found: list[tuple[Node, str, int]] = []
     pieces: list[str] = []
-    holder, at, size = top, 0, len(html)
+    holder, linked, at, size = top, 0, 0, len(html)
 
     def end_block() -> None:
+        nonlocal linked
         if pieces:
             if text := " ".join(unescape("".join(pieces)).split()):
-                found.append((holder, text))
+                found.append((holder, text, linked))
             pieces.clear()
+            linked = 0
 
     while at < size:
         match = TAG.search(html, at)
@@ -90,8 +114,7 @@ def blocks_of(html: str) -> list[tuple[Node, str]]:
                     holder = holder.parent
             pieces.append(text)
             if not text.isspace() and any(x.tag == "a" for x in (node, *node.ancestors())):
-                for x in (node, *node.ancestors()):
-                    x.linked += len(text)
+                linked += len(text)
         if not match:
             break
         at = match.end()
@@ -117,38 +140,74 @@ def blocks_of(html: str) -> list[tuple[Node, str]]:
                     node = x.parent
                     break
             if not attributes.endswith("/") or tag in INLINE:
-                node = Node(tag, node, surrounds(tag, attributes, node))
+                node = Node(tag, node, surrounds(tag, node), attributes)
     end_block()
     return found
 
 
+def points_of(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def without_surroundings(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """The blocks without those in doubtful elements. Elements that are or hold an article stay. A name whose elements
+    hold most of the page's text is no doubt; that of comments still is, if there is other text."""
+    rows = []
+    for block in blocks:
+        holder, text, linked = block
+        path = [holder, *holder.ancestors()]
+        rows.append((block, points_of(text) * max(0, 1 - linked / len(text)), [x for x in path if x.doubts], path))
+    held: dict[str, float] = defaultdict(float)
+    articles = set()
+    for _, points, doubtful, path in rows:
+        for name in frozenset().union(*(x.doubts for x in doubtful)):
+            held[name] += points
+        if doubtful and (first := next((at for at, x in enumerate(path) if x.article), None)) is not None:
+            articles.update(x for x in path[first:] if x.doubts)
+    if not held:
+        return blocks
+    half = sum(points for _, points, _, _ in rows) / 2
+    other = any(points >= 2 and not any(map(of_comments, frozenset().union(*(x.doubts for x in doubtful)))) for _, points, doubtful, _ in rows)
+    usual = {name for name, points in held.items() if points > half and not (other and of_comments(name))}
+    for x in {x for _, _, doubtful, _ in rows for x in doubtful}:
+        x.doubts -= usual
+    return [block for block, _, doubtful, _ in rows if all(x in articles or not x.doubts for x in doubtful)]
+
+
 def main_text(html: str) -> str:
     """The page's main text, a line for each block. It is empty if the page has none."""
-    blocks = blocks_of(html)
+    blocks = without_surroundings(blocks_of(html))
     if not blocks:
         return ""
-    for holder, text in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+    for holder, text, linked in blocks:
+        points = points_of(text)
         holder.length += len(text)
+        holder.linked += linked
         for level, node in enumerate(holder.ancestors()):
             node.length += len(text)
+            node.linked += linked
             node.points += points / (1, 2)[level] if level < 2 else points / (3 * level)
         if holder.tag not in ("p", "pre", "td", "li", *HEADINGS):
             holder.points += points
-    nodes = {id(x): x for holder, _ in blocks for x in (holder, *holder.ancestors())}
+    nodes = {id(x): x for holder, _, _ in blocks for x in (holder, *holder.ancestors())}
     best = max(nodes.values(), key=Node.score)
+    least = max(3, 0.2 * best.score())
+    around = {best, *best.ancestors()}
     best = next((x for x in (best, *best.ancestors()) if x.tag in REGIONS), best)
 
+    def reads_like_text(node: Node) -> bool:
+        return node.linked <= 0.3 * node.length and node.score() >= least
+
     def kept(holder: Node) -> bool:
         path = [holder, *holder.ancestors()]
-        if any(x is best for x in path):
-            return True
+        if best in path:
+            return all(x in around or not x.doubts or reads_like_text(x) for x in path[: path.index(best)])
         sibling = next((x for x in path if x.parent is best.parent), None)
         if sibling is None or sibling.linked > 0.3 * sibling.length:
             return False
         return sibling.score() >= max(3, 0.2 * best.score()) or best.tag not in REGIONS and sibling.tag in ("p", "blockquote", "pre", *HEADINGS)
 
-    return "\n".join(text for holder, text in blocks if kept(holder))
+    return "\n".join(text for holder, text, _ in blocks if kept(holder))
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

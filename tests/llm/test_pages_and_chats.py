@@ -18,6 +18,20 @@ def test_only_the_article_is_kept():
     assert main_text("<article><h1>A</h1><p>b</article><aside><p>no</aside>") == "A\nb"
 
 
+def test_wrappers_with_names_of_surroundings_keep_their_article():
+    body = "<p>First, a long paragraph, with commas, and text.</p><p>Second one, also long, and with commas.</p>"
+    text = "First, a long paragraph, with commas, and text.\nSecond one, also long, and with commas."
+    side = '<div class="sidebar"><p>Side, text, is, here.</p></div>'
+    assert main_text(f'<div class="content has-sidebar"><article>{body}</article>{side}</div>') == text
+    assert main_text(f'<div class="has-sidebar"><div>{body}</div>{side}</div>') == text
+    assert main_text(f'<main><article class="post category-social">{body}</article></main>') == text
+    assert main_text(f"<body><form action=page.aspx><div>{body}</div></form></body>") == text
+    widgets = body.replace("<p>", '<div class="elementor-widget"><p>').replace("</p>", "</p></div>")
+    assert main_text(f"<div>{widgets}</div>") == main_text(f"<div>{widgets}</div>".replace("elementor-widget", "part")) != ""
+    comments = '<li class="comment"><article class="comment-body"><p>Nice, really, nice, and, so, on.</p></article></li>' * 30
+    assert main_text(f'<div><article>{body}</article><ol class="comments">{comments}</ol></div>') == text
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "<b>" * 300 + "deep", "x"), (4, "<!-- open", "x")], "page_id long, html string, text string")
     assert sorted((row.page_id, row.text) for row in extract_text(pages).collect()) == [(1, ""), (2, ""), (3, ""), (4, ""), (4, "deep")]
