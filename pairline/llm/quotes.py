@@ -1,13 +1,14 @@
 """Rebuild conversations from messages that quote each other, and format them as chats without the quotes.
 
-Replies quote earlier messages in lines that begin with `>`, once for each level. Each quoted line is normalised and
-hashed, and joined to the first message that wrote the same line itself. The message that a reply quotes most, at the
-shallowest level that is known, is the one that it answers. Following the answers gives each message's place.
+Replies quote earlier messages in lines that begin with `>`, once for each level. Each quoted line, and each two lines
+that follow each other, are normalised, hashed and linked to the latest earlier message that wrote the same itself. The
+message that a reply quotes most, at the shallowest level that is known, is the one that it answers. Pairs of lines tell
+apart messages that share short lines. Following the answers gives each message's place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MARKS = r"^\s*(?:>\s?)+"
@@ -24,17 +25,30 @@ def line_hash(words: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_replace(F.trim(words), r"\s+", " ")))
 
 
+def passages(text: Column) -> Column:
+    """The level and hash of each line with words, and of each two of one level that follow each other."""
+    lines = F.transform(F.filter(parsed(text), lambda line: F.trim(line.words) != ""), lambda line: F.struct(line.level.alias("level"), line_hash(line.words).alias("hash")))
+
+    def with_pairs(own: Column) -> Column:
+        after = F.slice(own, 2, F.greatest(F.size(own) - 1, F.lit(0)))
+        pairs = F.zip_with(own, after, lambda a, b: F.when(a.level == b.level, F.struct(a.level.alias("level"), F.xxhash64(a.hash, b.hash).alias("hash"))))
+        return F.concat(own, F.filter(pairs, lambda pair: pair.isNotNull()))
+
+    return F.get(F.transform(F.array(lines), with_pairs), F.lit(0))
+
+
 def link_quotes(messages: DataFrame, thread: str = "conv_id", order: str = "turn", text: str = "text") -> DataFrame:
     """Per place in a thread the place of the message it answers: columns thread, order, reply_to.
 
     Only earlier messages of the same thread count. Where messages share a place, their quotes are taken together.
     Messages that quote nothing known, or have no place, are left out.
     """
-    lines = messages.where(F.col(order).isNotNull()).select(F.col(thread).alias("thread"), F.col(order).alias("place"), F.explode(parsed(F.col(text))).alias("line"))
-    lines = lines.where("trim(line.words) != ''").select("thread", "place", F.col("line.level").alias("level"), line_hash(F.col("line.words")).alias("hash"))
-    written = lines.where("level = 0").groupBy("thread", "hash").agg(F.min("place").alias("source"))
-    quoted = lines.where("level > 0").groupBy("thread", "hash", "place", "level").agg(F.count("*").alias("n"))
-    votes = quoted.join(written, ["thread", "hash"]).where("source < place").groupBy("thread", "place", "source").agg(F.min("level").alias("level"), F.sum("n").alias("n"))
+    lines = messages.where(F.col(order).isNotNull()).select(F.col(thread).alias("thread"), F.col(order).alias("place"), F.explode(passages(F.col(text))).alias("line"))
+    counted = lines.groupBy("thread", "place", "line.level", "line.hash").agg(F.count("*").alias("n"))
+    # A place's own lines come after its quotes, so that these find earlier places only.
+    before = Window.partitionBy("thread", "hash").orderBy("place", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = counted.withColumn("source", F.last(F.when(F.col("level") == 0, F.col("place")), ignorenulls=True).over(before))
+    votes = linked.where("level > 0 and source is not null").groupBy("thread", "place", "source").agg(F.min("level").alias("level"), F.sum("n").alias("n"))
     best = votes.groupBy("thread", "place").agg(F.min_by("source", F.struct("level", -F.col("n"), -F.col("source"))).alias("reply_to"))
     return best.select(F.col("thread").alias(thread), F.col("place").alias(order), "reply_to")
 

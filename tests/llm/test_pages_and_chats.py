@@ -60,6 +60,12 @@ def test_replies_are_linked_through_their_quotes(spark):
     ]
 
 
+def test_a_quote_is_of_its_latest_writer(spark):
+    texts = ["Is it far?\nYes.", "> Is it far?\nNo.", "Is it late?", "> Is it late?\nYes.\nVery late.", "Yes.", "> Yes.\n> Very late.\nThen I go.", "> Yes.\nYes.\nSo I heard."]
+    found = conversations(spark.createDataFrame([(1, at, "user", text) for at, text in enumerate(texts)], "conv_id long, turn long, role string, text string"))
+    assert sorted((r.turn, r.root, r.depth) for r in found.collect()) == [(0, 0, 0), (1, 0, 1), (2, 2, 0), (3, 2, 1), (4, 4, 0), (5, 2, 2), (6, 4, 1)]
+
+
 def test_edited_texts_stay_alike(spark, odd):
     found = {row.doc_id: row for row in edited_documents(spark, odd).collect()}
     docs = sorted((row.doc_id, row.text or "") for row in spark.read.parquet(f"{odd}/documents.parquet").collect())
