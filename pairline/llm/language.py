@@ -1,6 +1,6 @@
 """Identify the language of texts with one filter that answers for all languages at once.
 
-The filter is a Bloom filter turned on its side: each slot holds a bitmask of languages. The slots of an n-gram,
+The filter is a Bloom filter turned on its side: each slot holds a bitmask of languages, or several for many. The slots of an n-gram,
 combined with AND, give all languages that have it. A text's n-grams are counted per language; the count that false
 positives would give is taken off, and the language with the largest share decides.
 """
@@ -20,6 +20,7 @@ from pairline.llm.common import bounded_sample, crc_fold, in_batches, table, tex
 
 SLOTS = 1 << 20
 TEXTS_PER_LANGUAGE = 2000
+BITS = 63
 LETTER = re.compile(r"[^\W\d_]")
 # Bytes that can't stand in a word become spaces; A to Z become lower case.
 IN_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -42,24 +43,25 @@ def slots(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageFilter:
-    """Knows which n-grams are usual in each of at most 63 languages. The first language is the commonest."""
+    """Knows which n-grams are usual in each language. The first language is the commonest."""
 
     def __init__(self, languages: list[str], counts: list[tuple[np.ndarray, np.ndarray]]):
         """`counts`: each language's n-grams and how often it has them. An n-gram belongs to the languages in which it
         is at least a third as frequent as where it is most frequent."""
         self.languages = languages
-        if len(self.languages) > 63:
-            raise ValueError("a bitmask holds at most 63 languages")
         every = np.unique(np.concatenate([grams(""), *(found for found, _ in counts)]))
-        share = np.zeros((len(languages), len(every)))
-        for row, (found, n) in zip(share, counts):
-            row[np.searchsorted(every, found)] = n / max(1, n.sum())
-        usual = (share >= share.max(0, initial=0) / 3) & (share > 0)
-        self.masks = np.zeros(SLOTS, np.int64)
-        for at, own in enumerate(usual):
-            for places in slots(every[own]):
-                self.masks[places] |= 1 << at
-        self.chance = np.array([np.mean(self.masks >> at & 1) for at in range(len(languages))]) ** 2
+        most = np.zeros(len(every))
+        for found, n in counts:
+            at = np.searchsorted(every, found)
+            most[at] = np.maximum(most[at], n / max(1, n.sum()))
+        self.masks = np.zeros((-(-len(languages) // BITS), SLOTS), np.int64)
+        chance = []
+        for at, (found, n) in enumerate(counts):
+            masks, bit = self.masks[at // BITS], at % BITS
+            for places in slots(found[n / max(1, n.sum()) >= most[np.searchsorted(every, found)] / 3]):
+                masks[places] |= 1 << bit
+            chance.append(np.mean(masks >> bit & 1))
+        self.chance = np.array(chance) ** 2
 
     def answer(self, text: str) -> tuple[str, float]:
         """The text's language and its share of all languages' n-grams. Without letters it is `und`, with share 0; with
@@ -68,8 +70,8 @@ class LanguageFilter:
             return "und", 0.0
         found = grams(text)
         first, second = slots(found)
-        masks = self.masks[first] & self.masks[second]
-        hits = np.array([np.count_nonzero(masks >> at & 1) for at in range(len(self.languages))])
+        masks = [own[first] & own[second] for own in self.masks]
+        hits = np.array([np.count_nonzero(masks[at // BITS] >> at % BITS & 1) for at in range(len(self.languages))])
         true = np.maximum(0, (hits - len(found) * self.chance) / (1 - self.chance))
         best = int(true.argmax())
         return self.languages[best], float(true[best] / true.sum()) if true.any() else 0.0
@@ -92,7 +94,8 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang",
     order = [row[0] for row in known.groupBy("language").count().orderBy(F.desc("count"), "language").collect()]
     counted = bounded_sample(known, "key", "language", most).select("language", "text").mapInArrow(count, "language string, gram long, n long")
     rows = counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
-    own = [rows[rows["language"] == name].sort_values("gram") for name in order]
+    of = dict(list(rows.groupby("language")))
+    own = [of.get(name, rows[:0]).sort_values("gram") for name in order]
     return LanguageFilter(order, [(x["gram"].to_numpy().astype(np.uint32), x["n"].to_numpy()) for x in own])
 
 
@@ -108,7 +111,10 @@ def language_of(model: LanguageFilter, spark: SparkSession, text: str = "text")
 
 
 def keep_identified(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
-    """The rows whose text is in some language. Those without letters, null and empty texts included, go."""
+    """The rows whose text is in some language. Those without letters, null and empty texts included, go. The others
+    stay, also where the model knows no language."""
+    if not model.languages:
+        return docs.where(in_batches(lambda texts: pa.array([bool(LETTER.search(x)) for x in texts.to_pylist()], pa.bool_()), "boolean", text_of(text)))
     found = docs.withColumn("found", language_of(model, docs.sparkSession, text))
     return found.where("found.lang_pred != 'und'").select(*docs.columns)
 

@@ -42,4 +42,13 @@ def test_odd_rows(spark):
         assert len(scores) == 5 and all(0 <= x <= 1 for x in scores)
     kept = keep_identified(docs, learn_languages(docs))
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [4, 4]
-    assert keep_identified(docs, learn_languages(docs.limit(0))).count() == 0
+    unlabelled = keep_identified(docs, learn_languages(docs.withColumn("lang", F.lit(None).cast("string"))))
+    assert unlabelled.columns == docs.columns and [row.doc_id for row in unlabelled.collect()] == [4, 4]
+
+
+def test_more_languages_than_a_mask_has_bits(spark):
+    """Each made-up language has words of its own."""
+    names = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopq"]
+    docs = spark.createDataFrame([(i, f"{name * 3} {name * 4} {name * 3}", name) for i, name in enumerate(names)], "doc_id long, text string, lang string")
+    model = learn_languages(docs)
+    assert len(model.languages) == 70 and [model.answer(f"{name * 4}")[0] for name in names] == names
