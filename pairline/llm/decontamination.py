@@ -3,6 +3,8 @@
 Each batch of documents becomes a shard with an FM-index of its own. All benchmark phrases are searched in the shard
 at once, their places are located, and overlapping places merge into spans to remove. Only words that the benchmark
 has can take part in a match, so the index holds just the stretches of such words that are long enough for a phrase.
+
+A large benchmark is dealt into parts. All documents are searched for each part, and what the parts find is merged.
 """
 
 from __future__ import annotations
@@ -10,20 +12,23 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairline.llm.common import in_batches, table, text_of
 from pairline.llm.fm_index import FMIndex
 
 PHRASE_WORDS = 10
-MOST_BENCHMARK_BYTES = 64_000_000
+# Phrases take about a hundred times the memory of their text while they are built.
+MOST_BENCHMARK_BYTES = 8_000_000
 SHARD_CHARACTERS = 8_000_000
+LEAKS = "struct<n_words: long, spans: array<struct<low: long, high: long>>, items: array<string>>"
 
 # Letters and digits in ASCII, and everything beyond it, in UTF-8 after lower-casing A to Z.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -116,42 +121,90 @@ def shards(texts: list[str]) -> Iterator[list[str]]:
     yield shard
 
 
-def shared_phrases(benchmark: DataFrame, item: str, item_text: str) -> Broadcast:
+def parts_of(benchmark: DataFrame, item: str, item_text: str) -> list[DataFrame]:
+    """The benchmark's items, dealt by hash into parts of about MOST_BENCHMARK_BYTES of text at most. An item stays whole."""
     size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search at most {MOST_BENCHMARK_BYTES} at a time")
-    return benchmark.sparkSession.sparkContext.broadcast(Phrases((row[0], row[1]) for row in benchmark.select(item, item_text).collect()))
+    n = max(1, -(-size // MOST_BENCHMARK_BYTES))
+    items = benchmark.select(item, item_text)
+    return [items.where(F.pmod(F.xxhash64(item, item_text), F.lit(n)) == at) for at in range(n)] if n > 1 else [items]
+
+
+def shared_phrases(part: DataFrame) -> Broadcast:
+    return part.sparkSession.sparkContext.broadcast(Phrases((row[0], row[1]) for row in part.collect()))
+
+
+def leaks_row(n_words: int, spans: list[tuple[int, int]], items: Iterable[str]) -> dict:
+    return {"n_words": n_words, "spans": [{"low": low, "high": high} for low, high in spans], "items": sorted(items)}
+
+
+def leaks_array(rows: list[dict]) -> pa.Array:
+    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))), ("items", pa.list_(pa.string()))]))
+
+
+def searched(phrases: Broadcast, text: str) -> Column:
+    def answer(texts: pa.Array) -> pa.Array:
+        return leaks_array([leaks_row(*found) for shard in shards(texts.to_pylist()) for found in phrases.value.search(shard)])
+
+    return in_batches(answer, LEAKS, text_of(text))
+
+
+def with_all_found(docs: DataFrame, parts: list[DataFrame], text: str) -> DataFrame:
+    """Each row as a struct `doc`, with `found`: its text, and the spans and items that all parts find in it.
+
+    Only what is found is kept from each search, by the text's hash, so the texts are not copied for each part.
+    """
+    key = F.sha2(text_of(text), 256).alias("key")
+
+    def hits(part: DataFrame) -> DataFrame:
+        phrases = shared_phrases(part)
+        found = docs.select(key, searched(phrases, text).alias("leaks")).where("size(leaks.items) > 0")
+        kept = found.groupBy("key").agg(F.first("leaks").alias("leaks")).checkpoint()
+        phrases.unpersist()
+        return kept
+
+    every = reduce(DataFrame.union, map(hits, parts)).groupBy("key").agg(F.flatten(F.collect_list("leaks.spans")).alias("spans"), F.flatten(F.collect_list("leaks.items")).alias("items"))
+    joined = docs.select(F.struct("*").alias("doc"), key).join(every, "key", "left")
+    return joined.select("doc", F.struct(F.coalesce(F.col("doc")[text], F.lit("")).alias("text"), "spans", "items").alias("found"))
+
+
+def spans_of(found: dict) -> list[tuple[int, int]]:
+    return merged([(span["low"], span["high"]) for span in found["spans"] or ()])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Add a column `leaks` with each text's number of words, the spans of words found in the benchmark, and the items.
 
-    The benchmark goes to every executor, so it may hold MOST_BENCHMARK_BYTES at most; search a larger one in parts.
     A null or empty text has no words and no leaks. An empty benchmark is found nowhere.
     """
-    phrases = shared_phrases(benchmark, item, item_text)
+    parts = parts_of(benchmark, item, item_text)
+    if len(parts) == 1:
+        return docs.withColumn("leaks", searched(shared_phrases(parts[0]), text))
 
-    def answer(texts: pa.Array) -> pa.Array:
-        found = [
-            {"n_words": n, "spans": [{"low": low, "high": high} for low, high in spans], "items": sorted(items)}
-            for shard in shards(texts.to_pylist())
-            for n, spans, items in phrases.value.search(shard)
-        ]
-        return pa.array(found, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))), ("items", pa.list_(pa.string()))]))
+    def answer(rows: pa.Array) -> pa.Array:
+        return leaks_array([leaks_row(len(words_of(x["text"])), spans_of(x), set(x["items"] or ())) for x in rows.to_pylist()])
 
-    kind = "struct<n_words: long, spans: array<struct<low: long, high: long>>, items: array<string>>"
-    return docs.withColumn("leaks", in_batches(answer, kind, text_of(text)))
+    found = with_all_found(docs, parts, text).select("doc", in_batches(answer, LEAKS, F.col("found")).alias("leaks"))
+    return found.select(F.col("doc").withField("leaks", F.col("leaks")).alias("doc")).select("doc.*")
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """The same rows and columns, without the benchmark's passages in their texts. A null text stays null."""
-    phrases = shared_phrases(benchmark, item, item_text)
+    parts = parts_of(benchmark, item, item_text)
+    if len(parts) == 1:
+        phrases = shared_phrases(parts[0])
 
-    def answer(texts: pa.Array) -> pa.Array:
-        clean = [cut(x, spans) for shard in shards(texts.to_pylist()) for x, (_, spans, _) in zip(shard, phrases.value.search(shard))]
-        return pa.array(clean, pa.string())
+        def answer(texts: pa.Array) -> pa.Array:
+            clean = [cut(x, spans) for shard in shards(texts.to_pylist()) for x, (_, spans, _) in zip(shard, phrases.value.search(shard))]
+            return pa.array(clean, pa.string())
+
+        return docs.withColumn(text, F.when(F.col(text).isNotNull(), in_batches(answer, "string", text_of(text))))
+
+    def cut_all(rows: pa.Array) -> pa.Array:
+        return pa.array([cut(x["text"], spans_of(x)) for x in rows.to_pylist()], pa.string())
 
-    return docs.withColumn(text, F.when(F.col(text).isNotNull(), in_batches(answer, "string", text_of(text))))
+    found = with_all_found(docs, parts, text).select("doc", in_batches(cut_all, "string", F.col("found")).alias("clean"))
+    clean = F.when(F.col("doc")[text].isNotNull(), F.col("clean"))
+    return found.select(F.col("doc").withField(text, clean).alias("doc")).select("doc.*")
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+from pairline.llm import decontamination
 from pairline.llm.decontamination import Phrases, find_leaks, remove_leaks
 
 WORDS = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -44,3 +45,22 @@ def test_passages_are_cut_and_the_rest_stays(spark):
     assert sorted((row.doc_id, row.text) for row in clean.collect() if row.text is not None) == [(1, "Before, ! After."), (3, ""), (4, "word0 word1"), (4, "word0 word1")]
     assert clean.where("text is null").count() == 1
     assert find_leaks(docs, benchmark.limit(0)).where("size(leaks.spans) > 0").count() == 0
+
+
+def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    """Neighbouring items overlap, so that a text's spans come from several parts."""
+    word = [f"word{i}" for i in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(word[i * 5 : i * 5 + 14])) for i in range(8)], "item_id long, text string")
+    texts = [f"Before, {' '.join(word)}! After.", " ".join(word[3:16]), "word0 word1", None, "", f"x {' '.join(word[20:34])} y", f"x {' '.join(word[20:34])} y"]
+    docs = spark.createDataFrame([(i, text, 5) for i, text in enumerate(texts)], "doc_id long, text string, leaks int")
+
+    def answers():
+        found, clean = find_leaks(docs, benchmark), remove_leaks(docs, benchmark)
+        assert found.columns == clean.columns == docs.columns
+        return sorted(found.collect(), key=lambda row: row.doc_id), sorted(clean.collect(), key=lambda row: row.doc_id)
+
+    whole = answers()
+    monkeypatch.setattr(decontamination, "MOST_BENCHMARK_BYTES", 300)
+    assert len(decontamination.parts_of(benchmark, "item_id", "text")) > 2
+    assert answers() == whole
+    assert whole[1][0].text.startswith("Before, ") and "word20" not in whole[1][0].text
