@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairline.llm.common import in_batches, table, text_of
@@ -108,9 +108,16 @@ def links(prints: DataFrame, most: int = 4) -> DataFrame:
             same = (run[:-1] == run[1:]) & new[1:]
             yield pa.record_batch(list(np.unique(np.stack([values[:-1][same], values[1:][same]], 1), axis=0).T.copy()), names=["a", "b"])
 
-    half = ball(32, most // 4)
+    half = ball(32, (most // 2 + 1) // 2)
     paired = around(prints, [half, half]).mapInArrow(with_partner, "print long").distinct().checkpoint()
-    return around(paired, [ball(64, (most + 1) // 2)]).mapInArrow(star, LINK).distinct()
+    radius = (most + 1) // 2
+    near = around(paired, [ball(64, radius)])
+    if most % 2 == 0:
+        return near.mapInArrow(star, LINK).distinct()
+    # Two fingerprints at the full radius from a value may differ in one bit too many, so one of them has to be nearer.
+    nearer = F.when(F.bit_count(F.col("value").bitwiseXOR(F.col("print"))) < radius, F.col("print"))
+    centred = near.withColumn("centre", F.min(nearer).over(Window.partitionBy("part", "value")))
+    return centred.where("centre != print").select(F.col("centre").alias("a"), F.col("print").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, most: int = 4) -> DataFrame:
@@ -128,9 +135,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, most: int = 4) -> DataFrame:
-    """The same columns, with one row of each group of near-duplicates: the one with the smallest key."""
-    kept = near_duplicates(docs, key, text, shingle, most).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi").select(*docs.columns)
+    """The same columns, with one row of each group of near-duplicates: one with the smallest key. Rows without a key
+    come last. The rows are written to the checkpoint folder first, so that each keeps the number that tells it apart."""
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number")).alias("place")).checkpoint()
+    found = near_duplicates(rows.select("place", F.col("doc")[text].alias("text")), "place", "text", shingle, most)
+    kept = found.where("place.number = component_id.number").select("place.number")
+    return rows.withColumn("number", F.col("place.number")).join(kept, "number", "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
