@@ -104,11 +104,9 @@ def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
 def read_records_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """A topic as a streaming DataFrame of broker records."""
     reader = spark.readStream.format(source.format).options(**source.reader_options(True))
-    if source.format == "kafka":
-        return reader.load()
     if source.name_glob is not None:
         reader = reader.option("pathGlobFilter", source.name_glob)
-    records = reader.schema(RECORD_SCHEMA).load(source.path)
+    records = reader.load() if source.format == "kafka" else reader.schema(RECORD_SCHEMA).load(source.path)
     if source.closing is None:
         return records
     spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(source.closing)

@@ -6,6 +6,9 @@
 Credentials come from the caller's environment and are never printed: KAFKA_USERNAME and KAFKA_PASSWORD for the
 brokers, MONGODB_URI for the document store. Without --brokers the topics are folders of landed records; without
 --database the matches go to the folder that --collection names.
+
+A match is written once --lateness has passed since its payment. Records that come later than that are set aside, and
+`pairline.streaming.live.merge_late` corrects the matches by them.
 """
 
 from __future__ import annotations
@@ -13,11 +16,15 @@ from __future__ import annotations
 import argparse
 import os
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+
+from pyspark.sql.streaming import StreamingQuery
 
 from pairline.session import build_session
 from pairline.sources.documents import DocumentSink
 from pairline.sources.topics import TopicSource
-from pairline.streaming.jobs import LATENESS, run_matching
+from pairline.streaming.jobs import LATENESS, finish_input
+from pairline.streaming.live import run_live
 
 
 def arguments(given: Sequence[str] | None = None) -> argparse.Namespace:
@@ -30,9 +37,10 @@ def arguments(given: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--database", help="database of the collection")
     parser.add_argument("--from", dest="start", default="latest", choices=("latest", "earliest"), help="where a first start begins")
     parser.add_argument("--max-records", type=int, help="most records that a batch takes from each topic")
-    parser.add_argument("--lateness", default=LATENESS, help="how far one topic may lag behind the other")
+    parser.add_argument("--lateness", default=LATENESS, help="how long a match waits for older records")
+    parser.add_argument("--patience", help="how long to wait for a topic that is behind the other; by default as long as --lateness")
     parser.add_argument("--every", default="10 seconds", help="time between batches")
-    parser.add_argument("--once", action="store_true", help="take what is there, then stop")
+    parser.add_argument("--once", action="store_true", help="match all that is there, then stop")
     return parser.parse_args(given)
 
 
@@ -51,10 +59,17 @@ def sink(args: argparse.Namespace, environment: Mapping[str, str]) -> DocumentSi
 
 def main(given: Sequence[str] | None = None) -> None:
     args = arguments(given)
-    orders, payments = (source(args, topic, os.environ) for topic in (args.orders, args.payments))
-    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    run_matching(build_session(), orders, payments, sink(args, os.environ), args.checkpoint, lateness=args.lateness,
-                 trigger=trigger).awaitTermination()
+    spark = build_session()
+    sources = tuple(replace(source(args, topic, os.environ), closing=f"{args.checkpoint}/closing/{name}")
+                    for name, topic in (("orders", args.orders), ("payments", args.payments)))
+
+    def start(trigger: dict) -> StreamingQuery:
+        return run_live(spark, *sources, sink(args, os.environ), args.checkpoint, lateness=args.lateness, patience=args.patience, trigger=trigger)
+
+    if args.once:
+        finish_input(spark, sources, lambda: start({"availableNow": True}), args.lateness)
+    else:
+        start({"processingTime": args.every}).awaitTermination()
 
 
 if __name__ == "__main__":

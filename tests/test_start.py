@@ -23,7 +23,8 @@ def test_broker_and_store_options():
 def test_run_over_landed_records(spark, small, tmp_path):
     for name in ("order_feed", "payment_feed"):
         spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}")
-    main(["--orders", f"{tmp_path}/order_feed", "--payments", f"{tmp_path}/payment_feed", "--once", "--lateness", "7 days",
+    main(["--orders", f"{tmp_path}/order_feed", "--payments", f"{tmp_path}/payment_feed", "--once",
           "--collection", f"{tmp_path}/matches", "--checkpoint", f"{tmp_path}/checkpoint"])
     found = spark.read.parquet(f"{tmp_path}/matches").select(*MATCH_COLUMNS)
-    assert found.exceptAll(matching.paid_orders(spark, small)).isEmpty()
+    known = matching.paid_orders(spark, small)
+    assert found.exceptAll(known).isEmpty() and known.exceptAll(found).isEmpty()
