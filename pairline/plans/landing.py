@@ -18,7 +18,7 @@ from pairline.plans.feeds import order_records, payment_records
 from pairline.plans.matching import History
 from pairline.session import scratch_path
 from pairline.sources.sinks import TopicSink, publish_records, write_table
-from pairline.sources.topics import distinct_records
+from pairline.sources.topics import distinct_records, table_path
 from pairline.spec import MATCH_COLUMNS, ORDER_SCHEMA, PAYMENT_SCHEMA
 
 
@@ -86,6 +86,33 @@ def publish_clean_orders(spark: SparkSession, folder: str, sink: TopicSink | Non
     return spark.read.parquet(sink.path).select("source_partition", "source_offset", "key", "value")
 
 
+def order_table_records(orders: DataFrame, sent_at: str | None = None) -> DataFrame:
+    """A table of orders as keyed records in the shape that order producers send.
+
+    ``orders`` has o_orderkey, o_custkey, o_orderdate and o_totalprice. ``sent_at`` is the records' created_at, by default
+    the latest order date. Amounts lose their fraction; those that don't fit a 32-bit integer become NULL.
+    """
+    def iso(time: F.Column) -> F.Column:
+        text = F.translate(time.cast("timestamp_ntz").cast("string"), " ", "T")
+        return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+
+    latest = orders.agg(F.max("o_orderdate")).scalar() if sent_at is None else F.lit(sent_at)
+    price = F.col("o_totalprice")
+    order_id = F.concat(F.lit("order_"), F.col("o_orderkey").cast("string"))
+    return orders.withColumn("sent_at", iso(latest)).select(key_bytes(order_id).alias("key"), json_record([
+        ("order_id", order_id), ("order_date", iso(F.col("o_orderdate"))), ("created_at", "sent_at"),
+        ("customer_id", F.concat(F.lit("customer_"), F.col("o_custkey").cast("string"))),
+        ("amount", F.when((price > -(2.0**31) - 1) & (price < 2.0**31), price.cast("long").cast("int")))]).alias("value"))
+
+
+def publish_order_table(spark: SparkSession, folder: str, sink: TopicSink | None = None, sent_at: str | None = None) -> DataFrame:
+    """Publish an existing order table to the order topic, so that its orders can be matched."""
+    records = order_table_records(spark.read.parquet(table_path(folder, "orders")), sent_at)
+    sink = sink or TopicSink("parquet", scratch_path(spark, "publish_order_table"))
+    publish_records(records, sink)
+    return records if sink.format == "kafka" else spark.read.parquet(sink.path).select("key", "value")
+
+
 def paid_orders_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Recompute all matches over the history into a table partitioned by the payment's UTC arrival day."""
     root = out or scratch_path(spark, "paid_orders_backfill")
