@@ -21,12 +21,14 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.models import BPE
 
 from pairline.llm.common import in_batches, table, text_of, tokenizer_file
-from pairline.llm.vocabulary import Answers, Vocabulary, loaded, share
+from pairline.llm.vocabulary import KEPT_LENGTH, Answers, Vocabulary, loaded, share
 
 CHUNK = 4096
 KEPT_STATES = 150_000
+KEPT_WORDS = 200_000
 END = "</w>"
 
 
@@ -53,9 +55,9 @@ class ChunkMap(NamedTuple):
 class Transducer:
     """Counts the tokens of words, given merges in order of rank."""
 
-    def __init__(self, tokens: Iterable[str], merges: Iterable[tuple[str, str]]):
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.tokens = set(tokens)
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
+        self.inner, self.ending = BPE(vocabulary, merges), BPE(vocabulary, merges, end_of_word_suffix=END)
+        self.tokens = set(vocabulary)
         self.begins = {plain[:n] for token in self.tokens for plain in [token.removesuffix(END)] for n in range(1, len(plain) + token.endswith(END))}
         self.afresh()
 
@@ -72,18 +74,10 @@ class Transducer:
         if left is None:
             return True
         if (known := self.pairs.get((left, right))) is None:
-            plain = right.removesuffix(END) if right != END else right
-            known = self.pairs[left, right] = self.merged([*left, *plain[:-1], plain[-1] + right[len(plain) :]]) == [left, right]
+            merged = self.ending.tokenize(left + right.removesuffix(END)) if right.endswith(END) else self.inner.tokenize(left + right)
+            known = self.pairs[left, right] = [token.value for token in merged] == [left, right]
         return known
 
-    def merged(self, symbols: list[str]) -> list[str]:
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.ranks):
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
-
     def last(self, end: str, places: tuple[tuple[str | None, int], ...], mark: str) -> tuple[str, int]:
         """The token that now ends the encoding, and the number of tokens with it, less those before this symbol."""
         for at, (before, count) in enumerate(places):
@@ -145,8 +139,10 @@ class Counter:
         if model["type"] != "BPE" or model["end_of_word_suffix"] != END or model["ignore_merges"]:
             raise ValueError("the transducer needs a byte-pair vocabulary that marks word ends")
         self.vocabulary = vocabulary
-        self.transducer = Transducer(model["vocab"], (tuple(x.split(" ")) if isinstance(x, str) else tuple(x) for x in model["merges"]))
+        self.transducer = Transducer(model["vocab"], [tuple(x.split(" ")) if isinstance(x, str) else tuple(x) for x in model["merges"]])
         self.answers = Answers(self.chunks, 0)
+        self.words: dict[str, int] = {}
+        self.older: dict[str, int] = {}
 
     def texts(self, texts: Iterable[str]) -> Iterator[int]:
         return map(sum, self.answers.of(texts))
@@ -154,8 +150,20 @@ class Counter:
     def chunks(self, chunks: list[str]) -> list[int]:
         if len(self.transducer.states) > KEPT_STATES:
             self.transducer.afresh()
-        count = self.transducer.count
-        return [sum(1 if special is not None else count(word) for word, special in self.vocabulary.words(chunk)) for chunk in chunks]
+        return [sum(1 if special is not None else self.word(word) for word, special in self.vocabulary.words(chunk)) for chunk in chunks]
+
+    def word(self, word: str) -> int:
+        """A word's count. Those of the latest KEPT_WORDS short words at least are kept: `the`, `The.` and `the,` share one."""
+        if (known := self.words.get(word)) is not None:
+            return known
+        known = self.older.get(word)
+        if known is None:
+            known = self.transducer.count(word)
+        if len(word) <= KEPT_LENGTH:
+            if len(self.words) == KEPT_WORDS:
+                self.words, self.older = {}, self.words
+            self.words[word] = known
+        return known
 
 
 @lru_cache(maxsize=2)
