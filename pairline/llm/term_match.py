@@ -21,6 +21,9 @@ SUBSETS = 64
 RAREST, COMMONEST = 0.0002, 0.01
 FEWEST = 24
 ROWS_PER_BLOCK = 1000
+# The first key of each block is sent to all machines.
+MOST_BLOCKS = 100_000
+QUANTILES = 32
 
 
 def terms(text: Column) -> Column:
@@ -45,9 +48,9 @@ def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, commone
 def fingerprint(text: Column, known: Column) -> Column:
     """An array with a hash of 1 to 65535 for each subset of the lexicon, or 0 where the text has none of its terms.
 
-    Half the subsets hold 1/128 of the lexicon each, which suits most texts, and half 1/1024, for long ones. A text with
-    fewer than FEWEST terms in the lexicon is described by all its terms, dealt into all subsets. Equal texts have equal
-    arrays.
+    Half the subsets hold 1/128 of the lexicon each, which suits most texts, and half 1/1024, for long ones. For a text
+    with fewer than FEWEST terms in the lexicon, each subset holds 1/64 of it. Only a text with none is described by all
+    its terms. Equal texts have equal arrays.
     """
 
     def listed(every: Column) -> Column:
@@ -61,7 +64,7 @@ def fingerprint(text: Column, known: Column) -> Column:
         return F.transform(terms_, lambda term: F.shiftleft(subset(term).cast("long"), 32) + term)
 
     def chosen(every: Column, own: Column) -> Column:
-        few = coded(every, lambda term: F.hash(term).bitwiseAND(SUBSETS - 1))
+        few = coded(F.when(F.size(own) > 0, own).otherwise(every), lambda term: F.hash(term).bitwiseAND(SUBSETS - 1))
         return F.sort_array(F.when(F.size(own) < FEWEST, few).otherwise(F.filter(coded(own, dealt), lambda code: code >= 0)))
 
     def hashes(codes: Column) -> Column:
@@ -99,17 +102,24 @@ def readable(fingerprint: Column) -> Column:
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add to each row the columns of the row with the next key, as next_...; the last row gets those of the first.
 
-    Keys are unique integers. They are dealt into blocks of neighbouring keys, so that no task has to sort them all,
-    and the first row of each block is also sent to the block before it.
+    Keys are unique integers; rows without one are left out. Neighbouring keys are dealt into blocks, so that no task
+    has to sort them all. The keys' quantiles keep the blocks even where the keys lie unevenly. The first row of each
+    block is also sent to the block before it.
     """
-    n, low, high = docs.agg(F.count("*"), F.min(key), F.max(key)).first()
+    docs = docs.where(F.col(key).isNotNull())
+    shares = F.array(*(F.lit(i / QUANTILES) for i in range(QUANTILES + 1)))
+    n, bounds = docs.agg(F.count("*"), F.percentile_approx(key, shares)).first()
     if not n:
         return docs.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
-    width = max(1, (high - low + 1) * ROWS_PER_BLOCK // n)
-    placed = docs.withColumn("block", F.expr(f"({key} - {low}L) div {width}L")).withColumn("turn", F.lit(0))
+    parts = max(1, min(n // ROWS_PER_BLOCK, MOST_BLOCKS) // QUANTILES)
+    bounds = sorted(set(bounds))
+    edges = [F.struct(F.lit(low).alias("low"), F.lit((high - low) // parts + 1).alias("width")) for low, high in zip(bounds, [*bounds[1:], bounds[-1]])]
+    edge = F.coalesce(F.array_max(F.filter(F.array(*edges), lambda edge: edge["low"] <= F.col(key))), edges[0])
+    placed = docs.withColumn("edge", edge).withColumn("block", F.struct("edge.low", F.floor((F.col(key) - F.col("edge.low")) / F.col("edge.width")).alias("part")))
+    placed = placed.drop("edge").withColumn("turn", F.lit(0))
     order = Window.orderBy("block")
     firsts = placed.groupBy("block").agg(F.min(key).alias(key)).select(key, F.lag("block").over(order).alias("before"), F.max("block").over(Window.partitionBy()).alias("last"))
-    sent = placed.join(firsts, key).withColumn("block", F.coalesce("before", "last")).withColumn("turn", F.lit(1)).select(placed.columns)
+    sent = placed.join(F.broadcast(firsts), key).withColumn("block", F.coalesce("before", "last")).withColumn("turn", F.lit(1)).select(placed.columns)
     block = Window.partitionBy("block").orderBy("turn", key)
     followed = placed.union(sent).select("*", *(F.lead(c).over(block).alias(f"next_{c}") for c in columns))
     return followed.where("turn = 0").drop("block", "turn")

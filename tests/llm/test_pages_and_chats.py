@@ -1,10 +1,16 @@
 """Page extraction, quotation linking and term fingerprints. All pages and messages are made up for the tests."""
 
 import hashlib
+import re
+import time
 
+import pytest
+from pyspark.sql import functions as F
+
+from pairline.llm import term_match
 from pairline.llm.html import extract_text, main_text
 from pairline.llm.quotes import conversations
-from pairline.llm.term_match import edited_documents
+from pairline.llm.term_match import edited_documents, fingerprint, lexicon, likeness, with_next
 
 PAGE = """<body><header><h1>Site</h1><p>Some, words, here</p></header><nav><a href=/>Home</a></nav><div class="wrap">
 <div id="content"><h2>Title &amp; more</h2><div class="post-body"><p>First, a long paragraph, with commas, and text.<p>Second &nbsp; one<br>
@@ -15,6 +21,32 @@ here <a href=x>link</a>.<script>var x = "</p>";</script></div></div><div class="
 def test_only_the_article_is_kept():
     assert main_text(PAGE) == "Title & more\nFirst, a long paragraph, with commas, and text.\nSecond one here link."
     assert main_text("just text") == "just text"
+
+
+LONG = "A long sentence, with commas, that goes on, and on. " * 8
+WHOLE_PAGES = [
+    f"<main><h1>Title</h1><article><p>{LONG}</p></article></main>",
+    f"<main><article><h1>Title</h1><p>{LONG}</p></article><article><p>Short end.</p></article></main>",
+    f"<div><section><h2>One</h2><p>{LONG}</p></section><section><h2>Two</h2><p>Short.</p></section></div>",
+    f"<article><p data-x=it's>First.</p><p>{LONG}</p><p title='a>b' data-y=\"'\">Isn't it?</p></article>",
+    f'<article><p>{LONG}</p><div class="note-related-work"><p>A note.</p></div></article>',
+]
+
+
+@pytest.mark.parametrize("page", WHOLE_PAGES)
+def test_all_parts_of_an_article_are_kept(page):
+    menu = "<nav><a href=/>Home</a></nav>"
+    words = " ".join(re.sub("<[^>]*>", " ", page.replace("'a>b'", "")).split())
+    assert " ".join(main_text(f"<body>{menu}{page}<footer>End</footer></body>").split()) == words
+
+
+def test_time_does_not_grow_with_depth():
+    begin = time.process_time()
+    assert len(main_text("<div>x" * 16_000)) > 16_000
+    assert time.process_time() - begin < 5
+
+
+def test_titles_and_asides():
     assert main_text("<article><h1>A</h1><p>b</article><aside><p>no</aside>") == "A\nb"
 
 
@@ -75,3 +107,24 @@ def test_edited_texts_stay_alike(spark, odd):
     same = {}
     assert all(same.setdefault(text, found[key].fingerprint) == found[key].fingerprint for key, text in docs)
     assert sum(x.near_edited for x in found.values()) > 0.4 * len(found) and sum(x.near_next for x in found.values()) < 0.05 * len(found)
+
+
+@pytest.mark.parametrize("rows", [1, 40])
+def test_next_key_among_uneven_ones(spark, monkeypatch, rows):
+    monkeypatch.setattr(term_match, "ROWS_PER_BLOCK", rows)
+    keys = sorted({-5, 10**12, 10**15, *range(0, 900, 3), *range(5000, 5100)})
+    found = with_next(spark.createDataFrame([(key, str(key)) for key in [*keys, None]], "id long, name string"), "id", ["name"])
+    assert sorted(map(tuple, found.collect())) == [(key, str(key), str(after)) for key, after in zip(keys, keys[1:] + keys[:1])]
+    assert with_next(found.limit(0).select("id", "name"), "id", ["name"]).count() == 0
+
+
+def test_only_terms_within_the_band_count(spark):
+    """Of these made-up texts, only `apple` to `plum` are neither in most texts nor in one."""
+    texts = ["the apple pear", "the pear apple once", "the plum", "a plum the", "the", "", None, "never seen"]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id int, text string")
+    known = lexicon(docs, commonest=0.3)
+    prints = {row.id: row.fingerprint for row in docs.select("id", fingerprint(F.coalesce("text", F.lit("")), known).alias("fingerprint")).collect()}
+    assert prints[0] == prints[1] != prints[2] == prints[3] and prints[5] == prints[6] == [0] * 64
+    assert any(prints[4]) and any(prints[7]) and prints[4] != prints[7]
+    alike = spark.createDataFrame([(prints[0], prints[1], prints[2], prints[5])], "a array<int>, b array<int>, c array<int>, d array<int>")
+    assert alike.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c")), likeness(F.col("d"), F.col("d"))).first() == (1, 0, 1)
