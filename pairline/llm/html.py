@@ -2,7 +2,7 @@
 
 Menus, adverts and the like are left out by their tags. Each paragraph passes points for its length and commas to its
 ancestors, less to farther ones. An ancestor's points are discounted by the share of its text that is in links. The
-container with most points is kept, with those of its siblings that also read like text.
+container with most points is kept, or the whole article around it, with those of its siblings that read like text.
 
 Forms and elements with names such as `sidebar` are left out too, unless they hold an article or most of the page's
 text: many pages stand in one form, or in a wrapper with a name like `has-sidebar`. There the points decide.
@@ -11,7 +11,7 @@ text: many pages stand in one form, or in a wrapper with a name like `has-sideba
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pairline.llm.common import in_batches, table, text_of
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[!?/][^>]*(?:>|\Z)|[a-zA-Z][^>]*(?:>|\Z))""", re.DOTALL)
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][\w:-]*)((?>=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|[!?/][^>]*(?:>|\Z)|[a-zA-Z][^>]*(?:>|\Z))""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -41,6 +41,8 @@ UNWANTED_NAMES = frozenset(
 )
 # Of these, the names of what readers write. It can be longer than the article, and each comment can be an <article>.
 COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+# Elements that lie deeper count as being at this depth, as in browsers, so that the time for a page grows with its length.
+DEEPEST = 100
 
 
 class Node:
@@ -67,7 +69,8 @@ class Node:
 
 
 def words_in(name: str) -> set[str]:
-    return {part.lower() for part in NAME_PARTS.findall(name)}
+    """The first and the last word of a name, which say what an element is: `related-posts`, but not `note-related-work`."""
+    return {part.lower() for part in NAME_PARTS.findall(name)[:: max(1, len(NAME_PARTS.findall(name)) - 1)]}
 
 
 def of_comments(name: str) -> bool:
@@ -81,16 +84,11 @@ def unwanted_names(attributes: str) -> frozenset[str]:
     return frozenset(name for found in NAMES.findall(attributes) for name in "".join(found).split() if not UNWANTED_NAMES.isdisjoint(words_in(name)))
 
 
-def surrounds(tag: str, parent: Node) -> bool:
-    """Whether the element's tag is of something around the article. A header inside an article holds its title, so it
-    stays."""
-    return parent.unwanted or tag in UNWANTED or tag == "header" and not any(x.tag in REGIONS for x in (parent, *parent.ancestors()))
-
-
 def blocks_of(html: str) -> list[tuple[Node, str, int]]:
     """The page's blocks of text in order, without those in unwanted tags, each with the element that holds it and the
     length of its links."""
-    top = node = Node("", None, False)
+    top = Node("", None, False)
+    path, opened = [top], Counter()
     found: list[tuple[Node, str, int]] = []
     pieces: list[str] = []
     holder, linked, at, size = top, 0, 0, len(html)
@@ -103,7 +101,12 @@ def blocks_of(html: str) -> list[tuple[Node, str, int]]:
             pieces.clear()
             linked = 0
 
+    def leave(depth: int) -> None:
+        while len(path) > depth:
+            opened[path.pop().tag] -= 1
+
     while at < size:
+        node = path[-1]
         match = TAG.search(html, at)
         begin = match.start() if match else size
         if begin > at and not node.unwanted:
@@ -113,7 +116,7 @@ def blocks_of(html: str) -> list[tuple[Node, str, int]]:
                 while holder.tag in INLINE and holder.parent:
                     holder = holder.parent
             pieces.append(text)
-            if not text.isspace() and any(x.tag == "a" for x in (node, *node.ancestors())):
+            if opened["a"] and not text.isspace():
                 linked += len(text)
         if not match:
             break
@@ -126,21 +129,24 @@ def blocks_of(html: str) -> list[tuple[Node, str, int]]:
         if tag not in INLINE:
             end_block()
         if closing:
-            if open_ := next((x for x in (node, *node.ancestors()) if x.tag == tag), None):
-                node = open_.parent
+            if opened[tag]:
+                leave(next(depth for depth in range(len(path) - 1, 0, -1) if path[depth].tag == tag))
         elif tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else size
         elif tag not in VOID:
             ends, within = CLOSES.get(tag, ({"p"}, {"table", "button"}) if tag not in INLINE else ((), ()))
-            for x in (node, *node.ancestors()) if ends else ():
-                if x.tag in within:
-                    break
-                if x.tag in ends:
-                    node = x.parent
-                    break
+            if any(opened[x] for x in ends):
+                depth = next(depth for depth in range(len(path) - 1, -1, -1) if path[depth].tag in ends or path[depth].tag in within)
+                if path[depth].tag in ends:
+                    leave(depth)
             if not attributes.endswith("/") or tag in INLINE:
-                node = Node(tag, node, surrounds(tag, node), attributes)
+                # A header inside an article holds its title, so it stays.
+                around = path[-1].unwanted or tag in UNWANTED or tag == "header" and not any(opened[x] for x in REGIONS)
+                node = Node(tag, path[-1], around, attributes)
+                node.parent = path[min(len(path) - 1, DEEPEST)]
+                path.append(node)
+                opened[tag] += 1
     end_block()
     return found
 
@@ -193,7 +199,7 @@ def main_text(html: str) -> str:
     best = max(nodes.values(), key=Node.score)
     least = max(3, 0.2 * best.score())
     around = {best, *best.ancestors()}
-    best = next((x for x in (best, *best.ancestors()) if x.tag in REGIONS), best)
+    best = next((x for x in reversed([best, *best.ancestors()]) if x.tag in REGIONS), best)
 
     def reads_like_text(node: Node) -> bool:
         return node.linked <= 0.3 * node.length and node.score() >= least
@@ -205,7 +211,11 @@ def main_text(html: str) -> str:
         sibling = next((x for x in path if x.parent is best.parent), None)
         if sibling is None or sibling.linked > 0.3 * sibling.length:
             return False
-        return sibling.score() >= max(3, 0.2 * best.score()) or best.tag not in REGIONS and sibling.tag in ("p", "blockquote", "pre", *HEADINGS)
+        if sibling.score() >= max(3, 0.2 * best.score()):
+            return True
+        # Parts of one text lie side by side in an element of their own.
+        part = sibling.tag == best.tag and best.parent.tag not in ("", "html", "body")
+        return best.tag not in REGIONS and (part or sibling.tag in ("p", "blockquote", "pre", *HEADINGS))
 
     return "\n".join(text for holder, text, _ in blocks if kept(holder))
 
