@@ -108,9 +108,9 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids", dec
         again = pa.array((as_text(vocabulary.value, x.tolist()) if decoded else None for x in found), pa.string())
         return pa.StructArray.from_arrays([listed, again], names=["ids", "decoded"])
 
-    both = docs.withColumn("encoded", in_batches(answer, "struct<ids: array<int>, decoded: string>", text_of(text)))
+    both = docs.select(F.struct("*").alias("doc"), in_batches(answer, "struct<ids: array<int>, decoded: string>", text_of(text)).alias("encoded"))
     names = {ids: "encoded.ids"} | ({decoded: "encoded.decoded"} if decoded else {})
-    return both.select(*(c for c in docs.columns if c not in names), *(F.col(own).alias(name) for name, own in names.items()))
+    return both.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in names), *(F.col(own).alias(name) for name, own in names.items()))
 
 
 def as_text(settings: str, ids: list[int]) -> str:

@@ -7,7 +7,6 @@ positives would give is taken off, and the language with the largest share decid
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,11 +20,14 @@ from pairline.llm.common import bounded_sample, crc_fold, in_batches, table, tex
 SLOTS = 1 << 20
 TEXTS_PER_LANGUAGE = 2000
 BITS = 63
-LETTER = re.compile(r"[^\W\d_]")
 # Bytes that can't stand in a word become spaces; A to Z become lower case.
 IN_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def grams(text: str) -> np.ndarray:
     """Hashes of the text's runs of four bytes, without those that a space cuts in two or that are mostly spaces."""
     data = np.frombuffer(b" " + b" ".join(text.encode("utf-8", "surrogatepass").translate(IN_WORDS).split()) + b" ", np.uint8)
@@ -66,7 +68,7 @@ class LanguageFilter:
     def answer(self, text: str) -> tuple[str, float]:
         """The text's language and its share of all languages' n-grams. Without letters it is `und`, with share 0; with
         letters but no known n-gram it is the commonest language, with share 0."""
-        if not self.languages or not LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return "und", 0.0
         found = grams(text)
         first, second = slots(found)
@@ -114,9 +116,9 @@ def keep_identified(docs: DataFrame, model: LanguageFilter, text: str = "text")
     """The rows whose text is in some language. Those without letters, null and empty texts included, go. The others
     stay, also where the model knows no language."""
     if not model.languages:
-        return docs.where(in_batches(lambda texts: pa.array([bool(LETTER.search(x)) for x in texts.to_pylist()], pa.bool_()), "boolean", text_of(text)))
-    found = docs.withColumn("found", language_of(model, docs.sparkSession, text))
-    return found.where("found.lang_pred != 'und'").select(*docs.columns)
+        return docs.where(in_batches(lambda texts: pa.array([has_letter(x) for x in texts.to_pylist()], pa.bool_()), "boolean", text_of(text)))
+    found = docs.select(F.struct("*").alias("doc"), language_of(model, docs.sparkSession, text).alias("language"))
+    return found.where("language.lang_pred != 'und'").select("doc.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

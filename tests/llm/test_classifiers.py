@@ -33,15 +33,15 @@ def test_naming_a_group_is_not_toxic():
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None, None, 1), (2, "", "en", 1), (3, "12 !", "en", 1), (4, "the thing", "en", 1), (4, "the thing", "en", 1)], "doc_id long, text string, lang string, found int")
+    docs = spark.createDataFrame([(1, None, None, 1), (2, "", "en", 1), (3, "12 !", "en", 1), (5, "² ½", "en", 1), (4, "the thing", "en", 1), (4, "the thing", "en", 1)], "doc_id long, text string, lang string, found int")
     labels = spark.createDataFrame([(1, 0, 1), (4, None, None)], "doc_id long, toxic int, quality int")
-    assert drop_toxic(docs, learn_toxicity(docs, labels)).count() == 5
-    assert drop_toxic(docs, learn_toxicity(docs, labels.limit(0))).count() == 5
+    assert drop_toxic(docs, learn_toxicity(docs, labels)).count() == 6
+    assert drop_toxic(docs, learn_toxicity(docs, labels.limit(0))).count() == 6
     for known in (labels, labels.limit(0)):
         scores = [row[0] for row in docs.select(quality_of(learn_quality(docs, known), spark)).collect()]
-        assert len(scores) == 5 and all(0 <= x <= 1 for x in scores)
+        assert len(scores) == 6 and all(0 <= x <= 1 for x in scores)
     kept = keep_identified(docs, learn_languages(docs))
-    assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [4, 4]
+    assert kept.columns == docs.columns and [tuple(row) for row in kept.collect()] == [(4, "the thing", "en", 1)] * 2
     unlabelled = keep_identified(docs, learn_languages(docs.withColumn("lang", F.lit(None).cast("string"))))
     assert unlabelled.columns == docs.columns and [row.doc_id for row in unlabelled.collect()] == [4, 4]
 

@@ -34,9 +34,9 @@ def test_transducer_counts_as_the_library_does(vocabulary, settings, monkeypatch
 
 
 def test_columns_with_odd_rows_and_clashing_names(spark, vocabulary, vocabulary_path):
-    docs = spark.createDataFrame([(i, x, "old") for i, x in enumerate(ODD)], "i long, text string, ids string")
+    docs = spark.createDataFrame([(i, x, "old", "kept") for i, x in enumerate(ODD)], "i long, text string, ids string, encoded string")
     rows = count_tokens(decode(encode(docs, vocabulary_path), vocabulary_path), vocabulary_path).collect()
-    assert len(rows) == len(ODD)
+    assert len(rows) == len(ODD) and {row.encoded for row in rows} == {"kept"}
     for row in rows:
         expected = vocabulary.ids(row.text or "")
         assert (row.ids, row.n_tokens, row.decoded) == (expected, len(expected), vocabulary.whole.decode(expected, skip_special_tokens=False))
