@@ -130,6 +130,15 @@ def close_topics(spark: SparkSession, sources: tuple[TopicSource, ...], lateness
         last.where("timestamp is not null").select(*columns).write.mode("append").parquet(source.closing)
 
 
+def write_in_files(records: DataFrame, path: str, most: int) -> None:
+    """Add records to a landed topic in files of at most ``most`` records, oldest first, in one parallel write.
+
+    A stream that reads one such file at a time (``max_per_trigger=1``) takes no more records in any batch.
+    """
+    dealt = records.repartitionByRange("timestamp", "partition", "offset").sortWithinPartitions("timestamp", "partition", "offset")
+    dealt.write.option("maxRecordsPerFile", most).mode("append").parquet(path)
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: re-landed copies, which share topic, partition and offset, count once."""
     return records.dropDuplicates(IDENTITY)
