@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairline.spec import MATCH_COLUMNS, ORDERS_AND_PAYMENTS, MatchSpec
+from pairline.operators.matching import SPAN_SECONDS
+from pairline.session import saved
+from pairline.spec import ORDERS_AND_PAYMENTS, MatchSpec
 
 AUDIT_COLUMNS = ("topic", "partition", "offset", "kind", "order_id", "at", "outcome", "order_partition", "order_offset")
 
@@ -85,9 +87,8 @@ def match_documents(resolved: DataFrame, extra: tuple[Column, ...] = ()) -> Data
 def cycles(resolved: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, as_of: Column | None = None) -> DataFrame:
     """One row per accepted order: a matching cycle of its key.
 
-    Columns: order_id, cycle (1, 2, ... per key in handling order), opened_at,
-    ending, closed_at, payment_id, ignored (orders ignored while it was open),
-    plus partition, offset, customer_id, amount of the accepted order and
+    Columns: order_id, opened_at, ending, closed_at, payment_id, ignored
+    (orders ignored while it was open), plus partition, offset, customer_id, amount of the accepted order and
     payment_amount and paid_at of the matching payment.
 
     Every order row names the pending order it met (``anchor``), so one
@@ -110,14 +111,23 @@ def cycles(resolved: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, as_of: Co
         .groupBy("order_id", F.col("anchor.partition").alias("partition"), F.col("anchor.offset").alias("offset"))
         .agg(F.max(F.when(accepted, own)).alias("c"), F.count(F.when(~accepted, 1)).alias("ignored"))
     )
-    w = Window.partitionBy("order_id").orderBy("c._t", "c.arrived_at", "partition", "offset")
     return grouped.select(
-        "order_id",
-        F.row_number().over(w).cast("int").alias("cycle"),
-        "c.opened_at", "c.ending", "c.closed_at", "c.payment_id",
+        "order_id", "c.opened_at", "c.ending", "c.closed_at", "c.payment_id",
         F.col("ignored").cast("bigint").alias("ignored"),
-        "partition", "offset", "c.customer_id", "c.amount", "c.payment_amount", "c.paid_at", "c._t",
+        "partition", "offset", "c.customer_id", "c.amount", "c.payment_amount", "c.paid_at", "c._t", "c.arrived_at",
     )
 
 
-MATCH_SELECT = MATCH_COLUMNS
+def numbered(rows: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
+    """Number each key's cycles 1, 2, ... in handling order (``cycle``).
+
+    Cycles are numbered within spans of time, and each span starts after the
+    total of those before it, so no task sorts all cycles of one key.
+    """
+    rows = saved(rows.withColumn("_span", F.floor(F.unix_seconds("opened_at") / span_seconds)))
+    earlier = Window.partitionBy("order_id").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("order_id", "_span").agg(F.count("*").alias("_cycles")).select(
+        "order_id", "_span", F.sum("_cycles").over(earlier).alias("_before")).where("_before is not null")
+    in_span = Window.partitionBy("order_id", "_span").orderBy("_t", "arrived_at", "partition", "offset")
+    place = F.row_number().over(in_span) + F.coalesce("_before", F.lit(0))
+    return rows.join(totals, ["order_id", "_span"], "left").withColumn("cycle", place.cast("int")).drop("_span", "_before")

@@ -90,7 +90,3 @@ def quarantine(records: DataFrame, schema: T.StructType) -> DataFrame:
                              keep=("topic", "value_text"))
     flagged = decoded.withColumn("reason", quarantine_reason(decoded)).where(F.col("reason").isNotNull())
     return distinct_records(flagged).select("topic", "partition", "offset", "arrived_at", "reason", "value_text")
-
-
-def schema_for_topic_kind(kind: str) -> T.StructType:
-    return ORDER_SCHEMA if kind == "order" else PAYMENT_SCHEMA

@@ -24,19 +24,30 @@ from a table with one row per key and span.
 
 A cluster that spans at most the ttl has exactly one accepted order, its
 first, so nearly every row is resolved by running windows alone. Only the
-part of a longer cluster after its first order's deadline needs a sequential
-fold over its orders; that fold runs on a small grouped side path and is
-joined back. Every outcome is then a row-local expression.
+part of a longer cluster after its first order's deadline must be read in
+order; that happens on a side path, as a stream that gathers nothing, and the
+few orders it accepts are joined back. Every outcome is then a row-local
+expression.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairline.session import saved
 from pairline.spec import ORDERS_AND_PAYMENTS, MatchSpec
 
+# Workers need not have this package: what runs there is sent to them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ARRIVAL = "arrival"
 CREATED = "created"
 
@@ -139,17 +150,18 @@ def resolve(events: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, span_secon
     def latest(when: Column, value: Column) -> Column:
         return F.last(F.when(when, value), ignorenulls=True)
 
-    # The first order of the row's cluster, whether the row's payment tick started right after an order (only then can
+    # The first order of the row's cluster, the span of the latest order, whether the row's payment tick started right after an order (only then can
     # it find a live order), and when the first payment after the cluster came.
     ev = ev.select(
         "*",
         F.coalesce(latest(F.col("_cstart"), _anchor_struct()).over(running), "_open").alias("_first"),
         latest(F.col("_first_pay"), F.col("_after_order")).over(running).alias("_tick_live"),
         F.coalesce(latest(~is_order & F.col("_after_order"), F.col("_t")).over(running), "_closed_before").alias("_closed"),
+        F.coalesce(latest(is_order, F.col("_span")).over(running), "_order_span_before").alias("_order_span"),
         F.coalesce(latest(~is_order, _payment_struct()).over(coming), "_payment_after").alias("next_payment"),
         F.coalesce(latest(is_order, _anchor_struct()).over(coming), "_order_after").alias("next_order"),
     )
-    return _outcomes(_with_anchor(ev, key, ttl), ttl)
+    return _outcomes(_with_anchor(ev, key, ttl, span_seconds), ttl)
 
 
 def _starts(t: Column, before: Column, ttl: int | None) -> Column:
@@ -183,6 +195,7 @@ def _other_spans(ev: DataFrame, key: str, ttl: int | None) -> DataFrame:
         key, "_span", "_event_before",
         F.last("last_start", ignorenulls=True).over(earlier).alias("_open"),
         F.last("last_closed", ignorenulls=True).over(earlier).alias("_closed_before"),
+        F.last(F.when(F.col("order").isNotNull(), F.col("_span")), ignorenulls=True).over(earlier).alias("_order_span_before"),
         F.last("order", ignorenulls=True).over(later).alias("_order_after"),
         F.last("payment", ignorenulls=True).over(later).alias("_payment_after"),
     )
@@ -190,45 +203,60 @@ def _other_spans(ev: DataFrame, key: str, ttl: int | None) -> DataFrame:
                                   | F.col("_payment_after").isNotNull(), F.lit(False)))
 
 
-def _with_anchor(ev: DataFrame, key: str, ttl: int | None) -> DataFrame:
+def _with_anchor(ev: DataFrame, key: str, ttl: int | None, span_seconds: int) -> DataFrame:
     """Attach to each row the pending order it meets (``anchor``).
 
     Rows up to the deadline of their cluster's first order meet that order.
-    After it, the chain of pending orders is folded per cluster: each step is
-    the first order later than the previous pending order's deadline. The
-    folds form a small table (one row per long cluster) that is joined back;
-    adaptive execution broadcasts it only when its measured size is under the
-    broadcast threshold and falls back to a shuffle join otherwise.
+    The later orders of long clusters are read in handling order, as a stream
+    of which only the current deadline is remembered, and those that find no
+    order pending are kept: at most one per ttl. Each is then handed to the
+    spans in which it can be met, so a row searches only the few of its span.
     """
     if ttl is None:
         return ev.withColumn("anchor", F.col("_first"))
-
-    def step(acc: Column, x: Column) -> Column:
-        opens = x["_t"] > acc["last"] + F.lit(ttl)
-        return F.when(opens, F.struct(F.concat(acc["chain"], F.array(x)).alias("chain"), x["_t"].alias("last"))
-                      ).otherwise(acc)
-
     ev = ev.withColumn("_opened", F.col("_first._t"))
+    late = ev.where((F.col("_k") == 0) & (F.col("_t") > F.col("_opened") + F.lit(ttl)))
+    order = _anchor_struct()
+    late = late.select(F.col(key).alias("_key"), "_opened", "_t", order.alias("_order"))
+    accepted = (
+        late.repartition("_key", "_opened")
+        .sortWithinPartitions("_key", "_opened", "_order")
+        .mapInArrow(lambda batches: _reopening(batches, ttl), late.schema)
+    )
+    span = lambda t: F.floor(t / F.lit(span_seconds * 1_000_000))
+    met_in = F.explode(F.sequence(span(F.col("_t")), span(F.col("_t") + F.lit(ttl))))
     chain = (
-        ev.where((F.col("_k") == 0) & (F.col("_t") > F.col("_opened") + F.lit(ttl)))
-        .groupBy(key, "_opened")
-        .agg(F.array_sort(F.collect_list(_anchor_struct())).alias("_orders"))
-        .select(
-            key,
-            "_opened",
-            F.aggregate(
-                "_orders",
-                F.struct(F.slice("_orders", 1, 0).alias("chain"), F.col("_opened").alias("last")),
-                step,
-                lambda acc: acc["chain"],
-            ).alias("_chain"),
-        )
+        accepted.select(F.col("_key").alias(key), "_opened", met_in.alias("_order_span"), "_order")
+        .groupBy(key, "_opened", "_order_span")
+        .agg(F.array_sort(F.collect_list("_order")).alias("_chain"))
     )
     met = F.filter("_chain", lambda a: a["_t"] <= F.col("_t"))
-    return ev.join(chain, [key, "_opened"], "left").withColumn(
+    return ev.join(chain, [key, "_opened", "_order_span"], "left").withColumn(
         "anchor", F.coalesce(F.try_element_at(met, F.lit(-1)), F.col("_first")))
 
 
+def _reopening(batches: Iterator[pa.RecordBatch], ttl: int) -> Iterator[pa.RecordBatch]:
+    """Of sorted orders, keep each that comes after the deadline of the one kept before it in its cluster."""
+    cluster = due = None
+    for batch in batches:
+        keys, opened = batch.column("_key"), batch.column("_opened").to_numpy()
+        times = batch.column("_t").to_numpy()
+        if not len(times):
+            continue
+        changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False) | (opened[1:] != opened[:-1])
+        bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), len(times)]
+        kept = []
+        for begin, end in zip(bounds, bounds[1:]):
+            if (keys[begin], opened[begin]) != cluster:
+                cluster, due = (keys[begin], opened[begin]), opened[begin] + ttl
+            at = begin + int(np.searchsorted(times[begin:end], due, side="right"))
+            while at < end:
+                kept.append(at)
+                due = times[at] + ttl
+                at += int(np.searchsorted(times[at:end], due, side="right"))
+        yield batch.take(pa.array(kept, pa.int64()))
+
+
 def _outcomes(rows: DataFrame, ttl: int | None) -> DataFrame:
     is_order = F.col("_k") == 0
     anchor = F.col("anchor")

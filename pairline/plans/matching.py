@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairline.functions.clock import seconds_between
-from pairline.operators.audit import AUDIT_COLUMNS, audit, cycles, deadline, ending, match_documents
+from pairline.operators.audit import AUDIT_COLUMNS, audit, cycles, deadline, ending, match_documents, numbered
 from pairline.operators.matching import ARRIVAL, CREATED, resolve
 from pairline.plans.feeds import Events, matching_events, order_records, payment_records
 from pairline.spec import MATCH_COLUMNS, ORDERS_AND_PAYMENTS, MatchSpec
@@ -106,7 +106,7 @@ def expired_orders(spark: SparkSession, folder: str, as_of: dt.datetime | str |
 
 def order_cycles(spark: SparkSession, folder: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Each order id's successive cycles: when each opened, how it ended and by which payment."""
-    return History(spark, folder, as_of=as_of).cycles().select(
+    return numbered(History(spark, folder, as_of=as_of).cycles()).select(
         "order_id", "cycle", "opened_at", "ending", "closed_at", "payment_id", "ignored")
 
 
