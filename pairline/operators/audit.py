@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairline.functions.clock import utc_day
 from pairline.operators.matching import SPAN_SECONDS
 from pairline.session import saved
 from pairline.spec import ORDERS_AND_PAYMENTS, MatchSpec
 
 AUDIT_COLUMNS = ("topic", "partition", "offset", "kind", "order_id", "at", "outcome", "order_partition", "order_offset")
 
+# The records that a match comes from.
+PAIR = ("order_partition", "order_offset", "payment_partition", "payment_offset")
+
 
 def deadline(spec: MatchSpec, opened_micros: Column) -> Column:
     """The expiry time of an order opened at ``opened_micros``; NULL without a ttl."""
@@ -84,6 +88,12 @@ def match_documents(resolved: DataFrame, extra: tuple[Column, ...] = ()) -> Data
     )
 
 
+def paired_matches(resolved: DataFrame) -> DataFrame:
+    """The match documents with the order record and the payment record that each comes from, and the payment's UTC day."""
+    sides = (F.col("anchor.partition"), F.col("anchor.offset"), F.col("partition"), F.col("offset"))
+    return match_documents(resolved, (*(c.alias(n) for c, n in zip(sides, PAIR)), utc_day("arrived_at").alias("day")))
+
+
 def cycles(resolved: DataFrame, spec: MatchSpec = ORDERS_AND_PAYMENTS, as_of: Column | None = None) -> DataFrame:
     """One row per accepted order: a matching cycle of its key.
 

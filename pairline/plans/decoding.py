@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairline.functions.clock import event_time, seconds_between, utc_day
+from pairline.functions.fields import field_types
 from pairline.functions.ids import canonical_id
+from pairline.functions.payload import is_json_object, payload_text
 from pairline.operators.decode import (
     decode_distinct,
     decode_records,
@@ -110,17 +112,18 @@ def busiest_order_ids(spark: SparkSession, folder: str, top: int = 20) -> DataFr
                          F.col("events").cast("bigint").alias("events"))
 
 
-def heavy_order_ids_approx(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+def heavy_order_ids_approx(spark: SparkSession, folder: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Order ids holding an outsized share of the records, found before the matching shuffle.
 
-    Counts are combined map-side, so each task sends one row per id it saw;
-    ids are kept from three quarters of ``share`` up, the middle of the band
-    between reporting every id at ``share`` and none below half of it.
+    A sketch of ``tracked`` ids is filled in one pass, so nothing is grouped by id. Its counts are off by at most
+    3.5 / ``tracked`` of all records. Ids are kept from three quarters of ``share`` up, the middle of the band between
+    reporting every id at ``share`` and none below half of it.
     """
-    counts = _id_counts(spark, folder).select("order_id", (F.col("orders") + F.col("payments")).alias("n"))
-    total = counts.agg(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= F.lit(0.75 * share) * total).select(
-        "order_id", (F.col("n") / total).cast("double").alias("share"))
+    least = 0.75 * share
+    ids = _distinct_both(spark, folder).where(F.col("order_id").isNotNull())
+    top = ids.agg(F.count("*").alias("n"), F.call_function("approx_top_k", F.col("order_id"), F.lit(int(1 / least) + 1), F.lit(tracked)).alias("top"))
+    return top.select("n", F.inline("top")).where(F.col("count") >= F.lit(least) * F.col("n")).select(
+        F.col("item").alias("order_id"), (F.col("count") / F.col("n")).alias("share"))
 
 
 def unknown_order_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,3 +265,18 @@ def double_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["TAGGED_COLUMNS"]
+
+
+def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields the producers really send, with which JSON types and since when.
+
+    The fixed schemas turn a renamed field, or one of a new type, into NULLs without a word; here it shows.
+    """
+    def fields(records: DataFrame, schema) -> DataFrame:
+        objects = records.select(*IDENTITY, "timestamp", payload_text("value").alias("text")).where(is_json_object(F.col("text")))
+        found = distinct_records(objects.select(*IDENTITY, "timestamp", field_types(F.col("text")).alias("fields")))
+        return found.select("topic", "timestamp", F.inline("fields")).groupBy("topic", "field", "type").agg(
+            F.count("*").alias("records"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"),
+        ).withColumn("in_schema", F.col("field").isin(schema.fieldNames()))
+
+    return fields(order_records(spark, folder), ORDER_SCHEMA).unionByName(fields(payment_records(spark, folder), PAYMENT_SCHEMA))

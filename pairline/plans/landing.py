@@ -8,13 +8,16 @@ over the same input leaves the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairline.functions.clock import utc_day
 from pairline.functions.encode import json_record, key_bytes
 from pairline.operators.decode import NO_KEY, UNREADABLE, decode_records, quarantine, quarantine_reason
-from pairline.plans.feeds import order_records, payment_records
+from pairline.plans.feeds import ORDER_FEED, PAYMENT_FEED, order_records, payment_records
 from pairline.plans.matching import History
 from pairline.session import scratch_path
 from pairline.sources.sinks import TopicSink, publish_records, write_table
@@ -121,5 +124,42 @@ def paid_orders_backfill(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(root).select(*MATCH_COLUMNS, "match_date")
 
 
+def replaced_id(secret: DataFrame, kind: str, value: Column) -> Column:
+    """A stand-in for an id (bytes) that only the holder of the secret can compute; NULL stays NULL.
+
+    ``secret`` is a table of one value, so that plans and logs name it but never show it.
+    """
+    key = secret.scalar()
+    inner = F.sha2(F.concat(key, F.lit(f"{kind}:").cast("binary"), value), 256)
+    return F.sha2(F.concat(key, inner.cast("binary")), 256)
+
+
+def shareable_records(records: DataFrame, schema: T.StructType, secret: DataFrame) -> DataFrame:
+    """Distinct records whose ids are replaced and whose values hold only the schema's fields.
+
+    Equal ids of one kind get equal stand-ins, in both topics. A value that isn't one JSON object becomes NULL.
+    """
+    kept = ("topic", "timestampType", "key")
+    rows = distinct_records(decode_records(records, schema, keep=kept))
+    fields = [(f.name, replaced_id(secret, f.name, key_bytes(f.name)) if f.name.endswith("_id") else f.name) for f in schema.fields]
+    return rows.select(
+        replaced_id(secret, "order_id", F.col("key")).cast("binary").alias("key"),
+        F.when(F.col("readable"), key_bytes(json_record(fields))).alias("value"),
+        "topic", "partition", "offset", F.col("arrived_at").alias("timestamp"), "timestampType")
+
+
+def shareable_feeds(spark: SparkSession, folder: str, secret: bytes | None = None, out: str | None = None) -> DataFrame:
+    """Write copies of both topics in which the matching finds the same pairs but all ids are replaced.
+
+    The same ``secret`` gives the same copies. Without one, a random secret is used and forgotten. ``out`` then holds the
+    two topic tables under their usual names, and can be given to any job in place of ``folder``.
+    """
+    root = out or scratch_path(spark, "shareable_feeds")
+    key = spark.createDataFrame([(bytearray(secret or secrets.token_bytes(32)),)], "secret binary")
+    for name, records, schema in ((ORDER_FEED, order_records(spark, folder), ORDER_SCHEMA), (PAYMENT_FEED, payment_records(spark, folder), PAYMENT_SCHEMA)):
+        write_table(shareable_records(records, schema, key), table_path(root, name))
+    return order_records(spark, root).union(payment_records(spark, root)).select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 __all__ = ["PAYMENT_SCHEMA", "clean_order_records", "land_orders", "land_payments", "landed", "match_records",
            "paid_orders_backfill", "publish_clean_orders", "publish_matches"]

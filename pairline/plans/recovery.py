@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from pairline.functions.clock import seconds_between
 from pairline.functions.ids import canonical_id
-from pairline.operators.audit import ending
-from pairline.operators.matching import resolve
+from pairline.operators.audit import PAIR, ending, paired_matches
+from pairline.operators.matching import EVENT_COLUMNS, resolve
 from pairline.operators.mend import mend_records
 from pairline.operators.nearest import nearest
 from pairline.plans.feeds import matching_events, order_records, payment_records
 from pairline.plans.matching import History
 from pairline.session import saved
 from pairline.sources.sinks import stored
-from pairline.spec import ORDER_SCHEMA, ORDERS_AND_PAYMENTS, PAYMENT_SCHEMA
+from pairline.sources.topics import IDENTITY
+from pairline.spec import MATCH_COLUMNS, ORDER_SCHEMA, ORDERS_AND_PAYMENTS, PAYMENT_SCHEMA
 
 MINUTES = (5, 10, 15, 30, 60, 120)
 
@@ -82,3 +83,42 @@ def timeout_comparison(spark: SparkSession, folder: str, minutes: Sequence[int]
         row = counts.select(F.lit(length).alias("minutes"), "*", peak.scalar().alias("peak_pending"))
         found = row if found is None else found.unionByName(row)
     return found
+
+
+def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the matches ``before`` into those ``after``: one row per match to ``withdraw``, ``add`` or ``update``.
+
+    Both come from :func:`pairline.operators.audit.paired_matches`; a match is known by its two records.
+    """
+    old, new = (rows.select(*PAIR, F.struct(*MATCH_COLUMNS).alias(name)) for rows, name in ((before, "old"), (after, "new")))
+    change = F.when(F.col("new").isNull(), "withdraw").when(F.col("old").isNull(), "add").otherwise("update")
+    both = old.join(new, list(PAIR), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return both.select(change.alias("change"), *PAIR, F.inline(F.array(F.coalesce("new", "old"))))
+
+
+def corrected(matches: DataFrame, changes: DataFrame) -> DataFrame:
+    """The match table after its corrections. Applying them again changes nothing."""
+    columns = (*PAIR, *MATCH_COLUMNS)
+    return matches.select(*columns).join(changes, list(PAIR), "left_anti").unionByName(changes.where("change != 'withdraw'").select(*columns))
+
+
+def match_corrections(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Which matches no longer hold, are new, or differ once the quarantined records are repaired.
+
+    Only ids that a repaired record names, before or after its repair, are matched again. Writes the corrected match table
+    to ``out`` and returns the corrections.
+    """
+    orders, payments = order_records(spark, folder), payment_records(spark, folder)
+    events = matching_events(orders, payments).valid.select(*EVENT_COLUMNS)
+    mended = [mend_records(records, schema).withColumn("kind", F.lit(kind)) for records, schema, kind in (
+        (orders, ORDER_SCHEMA, "order"), (payments, PAYMENT_SCHEMA, "payment"))]
+    arrivals = orders.union(payments).select(*IDENTITY, F.col("timestamp").alias("arrived_at"), F.col("timestamp").alias("t"))
+    repaired = saved(mended[0].unionByName(mended[1], allowMissingColumns=True)
+                     .join(arrivals.dropDuplicates(IDENTITY), IDENTITY).select(*EVENT_COLUMNS))
+    named = events.join(repaired, IDENTITY, "left_semi").select("order_id").union(repaired.select("order_id")).distinct()
+    before = saved(paired_matches(resolve(events)))
+    others = events.join(named, "order_id", "left_semi").join(repaired, IDENTITY, "left_anti")
+    after = paired_matches(resolve(others.unionByName(repaired)))
+    changes = saved(corrections(before.join(named, "order_id", "left_semi"), after))
+    stored(corrected(before, changes), "match_corrections", out)
+    return changes.select("change", "order_partition", "order_offset", "payment_partition", "payment_offset", *MATCH_COLUMNS)
