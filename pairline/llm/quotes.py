@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote each other, and format them as chats without the quotes.
 
-Replies quote earlier messages in lines that begin with `>`, once for each level. Each quoted line, and each two lines
-that follow each other, are normalised, hashed and linked to the latest earlier message that wrote the same itself. The
-message that a reply quotes most, at the shallowest level that is known, is the one that it answers. Pairs of lines tell
-apart messages that share short lines. Following the answers gives each message's place.
+Replies quote earlier messages in lines that begin with `>`, once for each level. What stands together at one level is a
+passage. Each quoted passage is normalised, hashed and linked to the latest earlier message that wrote the same itself.
+Its single lines and pairs of lines are linked too, for replies that quote only a part. The message that a reply quotes
+most, at the shallowest level that is known, is the one that it answers; a whole passage outweighs its parts.
+Following the answers gives each message's place.
 """
 
 from __future__ import annotations
@@ -26,15 +27,30 @@ def line_hash(words: Column) -> Column:
 
 
 def passages(text: Column) -> Column:
-    """The level and hash of each line with words, and of each two of one level that follow each other."""
+    """The level, hash and weight of each passage, and of each single line and each two lines in it.
+
+    A passage is all that stands together at one level, blank lines left out. It outweighs all its parts.
+    """
     lines = F.transform(F.filter(parsed(text), lambda line: F.trim(line.words) != ""), lambda line: F.struct(line.level.alias("level"), line_hash(line.words).alias("hash")))
 
-    def with_pairs(own: Column) -> Column:
+    def piece(level: Column, own: Column, weight: Column) -> Column:
+        return F.struct(level.alias("level"), own.alias("hash"), weight.cast("long").alias("weight"))
+
+    def with_parts(own: Column) -> Column:
         after = F.slice(own, 2, F.greatest(F.size(own) - 1, F.lit(0)))
-        pairs = F.zip_with(own, after, lambda a, b: F.when(a.level == b.level, F.struct(a.level.alias("level"), F.xxhash64(a.hash, b.hash).alias("hash"))))
-        return F.concat(own, F.filter(pairs, lambda pair: pair.isNotNull()))
+        pairs = F.zip_with(own, after, lambda a, b: F.when(a.level == b.level, piece(a.level, F.xxhash64(a.hash, b.hash), F.lit(1))))
+        singles = F.transform(own, lambda line: piece(line.level, line.hash, F.lit(1)))
+        changes = F.zip_with(own, after, lambda a, b: F.coalesce(a.level != b.level, F.lit(True)))
+        ends = F.filter(F.transform(changes, lambda last, at: F.when(last, at + 1)), lambda end: end.isNotNull())
+        begins = F.concat(F.array(F.lit(0)), ends)
+
+        def whole(end: Column, at: Column) -> Column:
+            passage = F.slice(own, F.get(begins, at) + 1, end - F.get(begins, at))
+            return piece(F.get(passage, F.lit(0)).level, F.xxhash64(F.lit("passage"), F.transform(passage, lambda line: line.hash)), 2 * F.size(passage))
+
+        return F.concat(F.transform(ends, whole), singles, F.filter(pairs, lambda pair: pair.isNotNull()))
 
-    return F.get(F.transform(F.array(lines), with_pairs), F.lit(0))
+    return F.get(F.transform(F.array(lines), with_parts), F.lit(0))
 
 
 def link_quotes(messages: DataFrame, thread: str = "conv_id", order: str = "turn", text: str = "text") -> DataFrame:
@@ -44,7 +60,7 @@ def link_quotes(messages: DataFrame, thread: str = "conv_id", order: str = "turn
     Messages that quote nothing known, or have no place, are left out.
     """
     lines = messages.where(F.col(order).isNotNull()).select(F.col(thread).alias("thread"), F.col(order).alias("place"), F.explode(passages(F.col(text))).alias("line"))
-    counted = lines.groupBy("thread", "place", "line.level", "line.hash").agg(F.count("*").alias("n"))
+    counted = lines.groupBy("thread", "place", "line.level", "line.hash").agg(F.sum("line.weight").alias("n"))
     # A place's own lines come after its quotes, so that these find earlier places only.
     before = Window.partitionBy("thread", "hash").orderBy("place", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     linked = counted.withColumn("source", F.last(F.when(F.col("level") == 0, F.col("place")), ignorenulls=True).over(before))
@@ -70,7 +86,7 @@ def conversations(messages: DataFrame, thread: str = "conv_id", order: str = "tu
 
     Sorting by thread, root, depth and order gives the conversations in the order of their replies. A message that
     answers none is its own root at depth 0. Null texts count as empty and null roles as `user`; messages without a
-    thread or place are kept without links; repeated rows are kept.
+    thread or place are kept without links; repeated rows are kept. Other columns are left out. No messages give no rows.
     """
     links = link_quotes(messages, thread, order, text).checkpoint()
     places = links.join(follow(links, thread, order), [thread, order])

@@ -98,6 +98,13 @@ def test_a_quote_is_of_its_latest_writer(spark):
     assert sorted((r.turn, r.root, r.depth) for r in found.collect()) == [(0, 0, 0), (1, 0, 1), (2, 2, 0), (3, 2, 1), (4, 4, 0), (5, 2, 2), (6, 4, 1)]
 
 
+def test_a_whole_passage_outweighs_its_parts(spark):
+    texts = ["We leave at nine.\nBring a coat.", "We leave at nine.\nBring a coat.\nAnd a hat.", "> We leave at NINE.\n>\n> Bring  a coat.\nI will.", "> Bring a coat.\n> And a hat.\nWhy?"]
+    messages = spark.createDataFrame([(1, at, "user", text) for at, text in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    assert sorted((r.turn, r.reply_to) for r in conversations(messages).collect()) == [(0, None), (1, None), (2, 0), (3, 1)]
+    assert conversations(messages.limit(0)).count() == 0
+
+
 def test_edited_texts_stay_alike(spark, odd):
     found = {row.doc_id: row for row in edited_documents(spark, odd).collect()}
     docs = sorted((row.doc_id, row.text or "") for row in spark.read.parquet(f"{odd}/documents.parquet").collect())
