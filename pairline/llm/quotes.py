@@ -70,15 +70,19 @@ def link_quotes(messages: DataFrame, thread: str = "conv_id", order: str = "turn
 
 
 def follow(links: DataFrame, thread: str, order: str) -> DataFrame:
-    """Per linked place the place that began its conversation and the number of answers between them. Each pass doubles
-    the distance covered."""
-    paths = links.select(F.col(thread).alias("thread"), F.col(order).alias("place"), F.col("reply_to").alias("root"), F.lit(1).alias("depth")).checkpoint()
-    while True:
-        onward = paths.select("thread", F.col("place").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
-        met = paths.join(onward, ["thread", "root"], "left").checkpoint()
-        if met.where("further is not null").isEmpty():
-            return paths.select(F.col("thread").alias(thread), F.col("place").alias(order), "root", "depth")
-        paths = met.select("thread", "place", F.coalesce("further", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    """Per linked place the place that began its conversation and the number of answers between them.
+
+    Each pass doubles the distance covered, and only places that have not reached the beginning take part in the next.
+    """
+    names = ["thread", "place", "root", "depth"]
+    moving = links.select(F.col(thread).alias("thread"), F.col(order).alias("place"), F.col("reply_to").alias("root"), F.lit(1).alias("depth")).checkpoint()
+    arrived = moving.where("false")
+    while not moving.isEmpty():
+        onward = arrived.union(moving).select("thread", F.col("place").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
+        met = moving.join(onward, ["thread", "root"], "left").checkpoint()
+        arrived = arrived.union(met.where("further is null").select(*names))
+        moving = met.where("further is not null").select("thread", "place", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+    return arrived.select(F.col("thread").alias(thread), F.col("place").alias(order), "root", "depth")
 
 
 def conversations(messages: DataFrame, thread: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
