@@ -2,11 +2,11 @@
 
 import pytest
 
-from pairline.plans import decoding
+from pairline.plans import decoding, matching
 from pairline.plans.feeds import ORDER_FEED, PAYMENT_FEED
 from pairline.session import scratch_path
 from pairline.sources.topics import table_path
-from pairline.streaming import jobs
+from pairline.streaming import instant, jobs
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +25,7 @@ def same(found, known):
 def test_decoded_events(spark, in_folders):
     found = jobs.decoded_events_stream(spark, in_folders)
     assert same(found, decoding.tagged_events(spark, in_folders).select(*found.columns))
+
+
+def test_instant_matches(spark, in_folders):
+    assert same(instant.instant_matches_stream(spark, in_folders), matching.paid_orders(spark, in_folders))
