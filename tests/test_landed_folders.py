@@ -3,9 +3,9 @@
 import pytest
 
 from pairline.plans import decoding, matching
-from pairline.plans.feeds import ORDER_FEED, PAYMENT_FEED
+from pairline.plans.feeds import ORDER_FEED, PAYMENT_FEED, order_records, payment_records
 from pairline.session import scratch_path
-from pairline.sources.topics import table_path
+from pairline.sources.topics import distinct_records, table_path
 from pairline.streaming import instant, jobs
 
 
@@ -29,3 +29,9 @@ def test_decoded_events(spark, in_folders):
 
 def test_instant_matches(spark, in_folders):
     assert same(instant.instant_matches_stream(spark, in_folders), matching.paid_orders(spark, in_folders))
+
+
+def test_landing_dedup(spark, in_folders):
+    found = jobs.landing_dedup_stream(spark, in_folders)
+    records = order_records(spark, in_folders).union(payment_records(spark, in_folders))
+    assert same(found, distinct_records(records).select(*found.columns))
