@@ -35,3 +35,9 @@ def test_landing_dedup(spark, in_folders):
     found = jobs.landing_dedup_stream(spark, in_folders)
     records = order_records(spark, in_folders).union(payment_records(spark, in_folders))
     assert same(found, distinct_records(records).select(*found.columns))
+
+
+def test_processing_time_matches(spark, in_folders):
+    # All records come in one batch, so no order expires in between.
+    found = jobs.matches_processing_time_stream(spark, in_folders)
+    assert same(found, matching.match_replay(spark, in_folders).select(*found.columns))
