@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pairline.functions.clock import seconds_between
 from pairline.functions.ids import canonical_id
 from pairline.operators.audit import PAIR, ending, paired_matches
-from pairline.operators.matching import EVENT_COLUMNS, resolve
+from pairline.operators.matching import EVENT_COLUMNS, arrange, resolve, resolve_arranged
 from pairline.operators.mend import mend_records
 from pairline.operators.nearest import nearest
 from pairline.plans.feeds import matching_events, order_records, payment_records
@@ -21,6 +21,8 @@ from pairline.sources.topics import IDENTITY
 from pairline.spec import MATCH_COLUMNS, ORDER_SCHEMA, ORDERS_AND_PAYMENTS, PAYMENT_SCHEMA
 
 MINUTES = (5, 10, 15, 30, 60, 120)
+# Event fields that no outcome depends on.
+DESCRIPTIVE = ("order_date", "created_at", "customer_id", "amount", "payment_id", "payment_date")
 
 
 def repaired_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -67,12 +69,16 @@ def most_at_once(intervals: DataFrame, begin: str = "begin", end: str = "end") -
 
 
 def timeout_comparison(spark: SparkSession, folder: str, minutes: Sequence[int] = MINUTES) -> DataFrame:
-    """How many orders would be matched or expire under other timeouts, and how many would be pending at once."""
+    """How many orders would be matched or expire under other timeouts, and how many would be pending at once.
+
+    The events are sorted once for all timeouts, without the fields that only describe an order or a payment.
+    """
     events = matching_events(order_records(spark, folder), payment_records(spark, folder))
-    valid, found = saved(events.valid), None
+    bare = {name: F.lit(None).cast(events.valid.schema[name].dataType) for name in DESCRIPTIVE}
+    arranged, found = arrange(events.valid.withColumns(bare)), None
     for length in minutes:
         spec = ORDERS_AND_PAYMENTS.with_ttl(length * 60)
-        resolved = resolve(valid, spec).where("outcome in ('accepted', 'matched', 'orphan_payment')")
+        resolved = resolve_arranged(arranged, spec).where("outcome in ('accepted', 'matched', 'orphan_payment')")
         paid_at = F.when(F.col("paid"), F.unix_micros("next_payment.t"))
         rows = saved(resolved.select("outcome", "paid", "_t", F.coalesce(paid_at, F.col("_t") + spec.ttl_micros).alias("end"))
                      .withColumn("ending", F.when(F.col("outcome") == "accepted", ending(resolved, spec, events.as_of))))

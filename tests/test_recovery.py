@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairline.functions.ids import canonical_id
+from pairline.operators import matching as operators
 from pairline.operators.mend import mend_records
 from pairline.operators.nearest import nearest
 from pairline.plans import recovery
 from pairline.plans.feeds import matching_events, order_records, payment_records
 from pairline.plans.landing import order_table_records
+from pairline.session import saved
 from pairline.sources.topics import RECORD_SCHEMA
 from pairline.spec import ORDER_SCHEMA
 from walk import walk
@@ -96,3 +98,10 @@ def test_order_table_as_records(spark):
     fields = [("2026-03-02T09:30:00", "customer_7", 12), ("2026-03-01T00:00:00.500000", None, None), (None, "customer_8", None), (None, "customer_8", -(2**31))]
     assert found == {f"order_{i}".encode(): {"order_id": f"order_{i}", "order_date": date, "created_at": "2026-03-02T09:30:00", "customer_id": customer, "amount": amount}
                      for i, (date, customer, amount) in enumerate(fields, 1)}
+
+
+def test_all_timeouts_share_one_sorting_of_the_events(spark, small, monkeypatch):
+    kept = []
+    monkeypatch.setattr(operators, "saved", lambda rows: kept.append(saved(rows)) or kept[-1])
+    assert recovery.timeout_comparison(spark, small, (5, 15, 60)).count() == 3
+    assert len(kept) == 1 and kept[0].where("customer_id is not null or payment_id is not null").isEmpty()
